@@ -33,7 +33,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) if abs(v) < 1e9 else float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -51,10 +51,32 @@ def bag(rows) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
+def _coarse(row):
+    return tuple((round(v, 2) if isinstance(v, float) else ("" if v is None else str(v))) for v in row)
+
+
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _tolerant_equal(got: Counter, want: Counter) -> bool:
+    a = sorted(got.elements(), key=_coarse)
+    b = sorted(want.elements(), key=_coarse)
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+
+
 def compare(spark_df, con, sql: str) -> tuple[bool, str]:
     got = bag(spark_df.collect())
     want = bag(con.execute(sql).fetchall())
-    if got == want:
+    if got == want or _tolerant_equal(got, want):
         return True, f"{sum(got.values())} rows match"
     extra = list((got - want).items())[:5]
     missing = list((want - got).items())[:5]
