@@ -96,7 +96,8 @@ def log_lines_from_files(spark: SparkSession, landing_glob: str, archive_dir: st
                          name_from: str = "file") -> DataFrame:
     """Whole log files arriving under ``landing_glob`` as (source_file, line_no, line).
 
-    Each file is read whole so line numbers are positions in the file; consumed files
+    Each file is read whole so line numbers are positions in the file (a final line
+    break does not start another line); consumed files
     are moved to ``archive_dir``. ``source_file`` is the file's name, or with
     ``name_from="folder"`` the value of its ``source_file=<name>`` parent folder (the
     layout a partitioned writer produces)."""
@@ -110,7 +111,7 @@ def log_lines_from_files(spark: SparkSession, landing_glob: str, archive_dir: st
         name = F.col("_metadata.file_name")
     lines = files.select(
         name.alias("source_file"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"),
+        F.posexplode(F.split(F.regexp_replace(F.col("value"), r"\r?\n\z", ""), r"\r?\n")).alias("_pos", "line"),
     )
     return lines.select("source_file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
