@@ -64,6 +64,44 @@ def write_trade_window_report(spark: SparkSession, table_dir: str, out_path: str
     trade_window_report(spark, table_dir).write.mode("overwrite").parquet(out_path)
 
 
+def report_lines(report: DataFrame) -> DataFrame:
+    """One text line per report row: symbol, window start (yyyy-MM-dd HH:mm:ss), prices,
+    price change (two decimals), volumes and volume change (two decimals), joined by ', '."""
+    fields = [
+        F.col("symbol"),
+        F.date_format("window_start", "yyyy-MM-dd HH:mm:ss"),
+        F.col("max_price").cast("string"),
+        F.col("min_price").cast("string"),
+        F.format_string("%.2f", F.col("price_change_pct")),
+        F.col("max_volume").cast("string"),
+        F.col("min_volume").cast("string"),
+        F.format_string("%.2f", F.col("volume_change_pct")),
+    ]
+    return report.select(F.concat_ws(", ", *fields).alias("line"))
+
+
+def export_report(report: DataFrame, csv_dir: str, text_dir: str) -> str:
+    """Write the report as comma-separated files with a header, and as formatted text
+    lines in exactly one file (the lines are gathered into one task for that file; the
+    report holds one row per symbol and minute, far fewer than the ticks). Returns the
+    text folder."""
+    report.write.mode("overwrite").option("header", "true").csv(csv_dir)
+    report_lines(report).coalesce(1).write.mode("overwrite").text(text_dir)
+    return text_dir
+
+
+def trade_report_export(spark: SparkSession, table_dir: str, out_root: str | None = None) -> DataFrame:
+    """Export the minute report (below ``out_root``, by default a new folder below the
+    shared checkpoint folder) and return the text lines as read back from the file."""
+    from tidewater.session import fresh_dir
+
+    root = out_root or fresh_dir(spark, "trade-report")
+    report = minute_report(_ticks(spark, table_dir)).cache()
+    text_dir = export_report(report, f"{root}/csv", f"{root}/text")
+    report.unpersist()
+    return spark.read.text(text_dir).select(F.col("value").alias("line"))
+
+
 def jump_alerts(ticks: DataFrame, size: str = "5 minutes", pct: float = 5.0) -> DataFrame:
     """Windows whose maximum price moved more than ``pct`` percent either way from the
     symbol's previous window with ticks, with the earliest time that maximum occurred."""
