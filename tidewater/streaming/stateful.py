@@ -211,6 +211,11 @@ def fraud_window_state_fn(window_ms: int, velocity_limit: int, min_changes: int)
         frames = [p for p in pdfs if len(p)]
         if not frames:
             return
+        start_ms = int(pd.Timestamp(window_start).timestamp() * 1000)
+        if start_ms + window_ms <= state.getCurrentWatermarkMs():
+            # The window closed before these rows arrived: they are later than the
+            # allowed lateness and are dropped, like rows behind any watermark.
+            return
         rows = pd.concat(frames, ignore_index=True)
         if state.exists:
             txn, ts, city, flagged, lost = (list(x) for x in state.get)
@@ -222,7 +227,6 @@ def fraud_window_state_fn(window_ms: int, velocity_limit: int, min_changes: int)
         flagged += rows["flagged"].astype(bool).tolist()
         lost += rows["lost"].astype(bool).tolist()
         state.update((txn, ts, city, flagged, lost))
-        start_ms = int(pd.Timestamp(window_start).timestamp() * 1000)
         state.setTimeoutTimestamp(start_ms + window_ms)
 
     return fn
