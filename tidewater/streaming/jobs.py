@@ -169,38 +169,53 @@ def start_city_counts(txns: DataFrame, flagged: DataFrame, store: SnapshotStore,
     return _trigger(writer, trigger).start()
 
 
-def fraud_alert_stream(txns: DataFrame, flagged: DataFrame, lost: DataFrame, window_seconds: int = 10,
-                       velocity_limit: int = 10, min_changes: int = 2, lateness: str = "10 minutes") -> DataFrame:
-    """All four fraud rules as one streaming DataFrame of alerts.
-
-    Watch-list membership is attached per row by joins against the current snapshots of
-    both lists (evaluated by every batch); rows are then grouped by (customer, window) in
-    one state operator that emits every rule for a window once the watermark — newest
-    event time minus ``lateness`` — has passed its end, so late payments still count."""
-    flagged_ids = flagged.select("customer_id").distinct().withColumn("flagged", F.lit(True))
-    lost_cards = lost.select("card").distinct().withColumn("lost", F.lit(True))
-    marked = (
-        txns.join(flagged_ids, "customer_id", "left")
-        .join(lost_cards, "card", "left")
-        .select(
-            "txn_id", "customer_id", "ts", "city",
-            F.coalesce("flagged", F.lit(False)).alias("flagged"), F.coalesce("lost", F.lit(False)).alias("lost"),
-        )
-        .withWatermark("ts", lateness)
-        .withColumn("window_start", F.window("ts", f"{window_seconds} seconds").start)
+ALERT_COLUMNS = ["rule", "customer_id", "txn_id", "window_start", "n_txns"]
+
+
+def closed_fraud_windows(txns: DataFrame, window_seconds: int = 10, lateness: str = "10 minutes") -> DataFrame:
+    """The payments of each (customer, window), emitted once the watermark — newest
+    event time minus ``lateness`` — has passed the window's end, so late payments are
+    still in their window. A native streaming aggregation: the state holds only windows
+    that can still receive rows."""
+    cols = ["txn_id", "ts", "city", "customer_id", "account", "card", "amount"]
+    return (
+        txns.withWatermark("ts", lateness)
+        .groupBy("customer_id", F.window("ts", f"{window_seconds} seconds").alias("w"))
+        .agg(F.collect_list(F.struct(*cols)).alias("rows"))
+    )
+
+
+def fraud_rules(window_rows: DataFrame, flagged: DataFrame, lost: DataFrame) -> DataFrame:
+    """All four rules over closed windows (a batch DataFrame of ``rows`` arrays), using
+    exactly the batch rule functions; watch lists are the snapshots current now."""
+    from tidewater.plans.cards import city_change_alerts, velocity_alerts, watchlist_alerts
+
+    payments = window_rows.select(F.inline("rows"))
+    watch = watchlist_alerts(payments, flagged, lost).select(
+        "rule", "customer_id", "txn_id", F.lit(None).cast("timestamp").alias("window_start"), F.lit(None).cast("long").alias("n_txns")
     )
-    fn = stateful.fraud_window_state_fn(window_seconds * 1000, velocity_limit, min_changes)
-    return marked.groupBy("customer_id", "window_start").applyInPandasWithState(
-        fn, stateful.FRAUD_OUT, stateful.FRAUD_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    velocity = velocity_alerts(payments).select(
+        F.lit("velocity").alias("rule"), "customer_id", F.lit(None).cast("string").alias("txn_id"), "window_start", "n_txns"
     )
+    city = city_change_alerts(payments).select(
+        F.lit("city_change").alias("rule"), "customer_id", "txn_id", "window_start", F.lit(None).cast("long").alias("n_txns")
+    )
+    return watch.unionByName(velocity).unionByName(city)
 
 
 def start_fraud_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame, alerts_path: str, checkpoint: str,
-                       trigger: Trigger | None = None) -> StreamingQuery:
-    """Append alerts to a Parquet alert table (exactly once through the file sink log)."""
-    alerts = fraud_alert_stream(txns, flagged, lost)
-    writer = alerts.writeStream.format("parquet").option("path", alerts_path).option("checkpointLocation", checkpoint)
-    return _trigger(writer.outputMode("append"), trigger).start()
+                       trigger: Trigger | None = None, lateness: str = "10 minutes") -> StreamingQuery:
+    """Continuous fraud alerting into a Parquet alert table. Each batch's alerts go to
+    its own ``batch_id`` partition with dynamic overwrite, so a replayed batch (after a
+    failure) replaces rather than repeats its alerts."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        alerts = fraud_rules(batch, flagged, lost).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(alerts_path)
+
+    windows = closed_fraud_windows(txns, lateness=lateness)
+    writer = windows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, trigger).start()
 
 
 CARD_LINE_SCHEMA = "txn_id string, ts timestamp, city string, customer_id string, account string, card string, amount int"

@@ -172,61 +172,3 @@ def buffered_flush_state_fn(threshold: int):
             yield frame
 
     return fn
-
-
-# ---- fraud rules per (customer, 10-second window) -------------------------------------
-FRAUD_STATE = "txn_ids array<string>, ts array<timestamp>, cities array<string>, flagged array<boolean>, lost array<boolean>"
-FRAUD_OUT = "rule string, customer_id string, txn_id string, window_start timestamp, n_txns long"
-
-
-def fraud_window_state_fn(window_ms: int, velocity_limit: int, min_changes: int):
-    """Buffer a (customer, window) group's payments until the watermark passes the window
-    end, then emit every rule at once: watch-list hits per distinct transaction, one
-    velocity alert when more than ``velocity_limit`` distinct transactions occurred, and
-    city-change flags from the ``min_changes``-th change onward (ts, txn_id order)."""
-
-    def fn(key, pdfs, state):
-        customer, window_start = key
-        if state.hasTimedOut:
-            txn, ts, city, flagged, lost = state.get
-            state.remove()
-            frame = pd.DataFrame({"txn_id": txn, "ts": ts, "city": city, "flagged": flagged, "lost": lost})
-            frame = frame.drop_duplicates("txn_id").sort_values(["ts", "txn_id"], kind="stable")
-            out = []
-            for rule, col in (("flagged_customer", "flagged"), ("lost_card", "lost")):
-                for t in frame.loc[frame[col].astype(bool), "txn_id"]:
-                    out.append((rule, customer, t, None, None))
-            if len(frame) > velocity_limit:
-                out.append(("velocity", customer, None, window_start, len(frame)))
-            norm = frame["city"].str.strip().str.lower()
-            changed = (norm != norm.shift()) & norm.shift().notna()
-            changes = changed.astype("int64").cumsum()
-            for t in frame.loc[(changes >= min_changes).to_numpy(), "txn_id"]:
-                out.append(("city_change", customer, t, window_start, None))
-            if out:
-                res = pd.DataFrame(out, columns=["rule", "customer_id", "txn_id", "window_start", "n_txns"])
-                res["n_txns"] = res["n_txns"].astype("Int64")
-                yield res
-            return
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        start_ms = int(pd.Timestamp(window_start).timestamp() * 1000)
-        if start_ms + window_ms <= state.getCurrentWatermarkMs():
-            # The window closed before these rows arrived: they are later than the
-            # allowed lateness and are dropped, like rows behind any watermark.
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        if state.exists:
-            txn, ts, city, flagged, lost = (list(x) for x in state.get)
-        else:
-            txn, ts, city, flagged, lost = [], [], [], [], []
-        txn += rows["txn_id"].tolist()
-        ts += [pd.Timestamp(x).to_pydatetime() for x in rows["ts"]]
-        city += rows["city"].tolist()
-        flagged += rows["flagged"].astype(bool).tolist()
-        lost += rows["lost"].astype(bool).tolist()
-        state.update((txn, ts, city, flagged, lost))
-        state.setTimeoutTimestamp(start_ms + window_ms)
-
-    return fn
