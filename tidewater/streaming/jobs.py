@@ -75,6 +75,24 @@ def start_watch_minutes(views: DataFrame, chapters: DataFrame, titles: DataFrame
     return _trigger(writer, trigger).start()
 
 
+def start_trending(views: DataFrame, chapters: DataFrame, sink: str, checkpoint: str, k: int = 50,
+                   lateness: str = "3 days", trigger: Trigger | None = None) -> StreamingQuery:
+    """Publish each minute's top-k courses by watching seconds once the minute is
+    complete, i.e. once the watermark (newest view time minus ``lateness``) has passed
+    it, so late views still count in their own minute. The window state holds only the
+    minutes that can still change; each published minute is ranked in its batch."""
+    from tidewater.plans.courses import top_courses_per_minute
+
+    per_minute = watch_seconds_per_minute(views.withWatermark("viewed_at", lateness), chapters)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ranked = top_courses_per_minute(batch, k).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink)
+
+    writer = per_minute.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, trigger).start()
+
+
 # ---- application log -------------------------------------------------------------
 def start_level_batch_counts(activity: DataFrame, sink: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
     """Counts per level (as stored) within each micro-batch, no state carried. Each batch
