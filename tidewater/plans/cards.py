@@ -27,13 +27,18 @@ PERCENTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 FRAUD_WINDOW = "10 seconds"
 
 
-def transactions(txns: DataFrame) -> DataFrame:
-    """One row per txn_id (copies of a transaction are identical)."""
-    return txns.dropDuplicates(["txn_id"])
+def transactions(txns: DataFrame, *cols: str) -> DataFrame:
+    """One row per txn_id with the given columns (all when none are named).
 
+    Copies of a transaction are identical rows, so a distinct over the projected columns
+    is the same as keeping one row per txn_id — and it runs as a hash aggregate with
+    map-side combine, where a keep-one-per-key aggregate over text columns would sort
+    the whole feed."""
+    return (txns.select("txn_id", *cols) if cols else txns).distinct()
 
-def _txns(spark: SparkSession, table_dir: str) -> DataFrame:
-    return transactions(load(spark, table_dir, "card_txns"))
+
+def _txns(spark: SparkSession, table_dir: str, *cols: str) -> DataFrame:
+    return transactions(load(spark, table_dir, "card_txns"), *cols)
 
 
 def feed_totals(txns: DataFrame) -> DataFrame:
@@ -54,23 +59,23 @@ def card_feed_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def card_amount_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
-    q = exact_quantiles(_txns(spark, table_dir), "amount", QUARTILES)
+    q = exact_quantiles(_txns(spark, table_dir, "amount"), "amount", QUARTILES)
     return q.select("p", F.col("value").cast("int").alias("value"))
 
 
 def card_amount_quantiles_approx(spark: SparkSession, table_dir: str) -> DataFrame:
-    q = approx_quantiles(_txns(spark, table_dir).where(F.col("amount").isNotNull()), "amount", PERCENTILES)
+    q = approx_quantiles(_txns(spark, table_dir, "amount").where(F.col("amount").isNotNull()), "amount", PERCENTILES)
     return q.select("p", F.col("value").cast("int").alias("value"))
 
 
 def card_amount_zscore(spark: SparkSession, table_dir: str) -> DataFrame:
-    return zscores(_txns(spark, table_dir).select("txn_id", "amount"), "amount")
+    return zscores(_txns(spark, table_dir, "amount"), "amount")
 
 
 def card_amount_bins(spark: SparkSession, table_dir: str) -> DataFrame:
     band = upper_inclusive_bands(F.col("amount"), [500, 1000], ["low", "medium", "high"])
     return (
-        _txns(spark, table_dir)
+        _txns(spark, table_dir, "amount")
         .groupBy(band.alias("band"))
         .agg(F.count(F.lit(1)).alias("n_txns"))
     )
@@ -78,7 +83,7 @@ def card_amount_bins(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def card_amount_histogram(spark: SparkSession, table_dir: str, width: int = 1000) -> DataFrame:
     return (
-        _txns(spark, table_dir)
+        _txns(spark, table_dir, "amount")
         .groupBy(truncated_bucket(F.col("amount"), width).alias("bucket"))
         .agg(F.count(F.lit(1)).alias("n_txns"))
     )
@@ -88,7 +93,7 @@ def top_spenders(txns: DataFrame, k: int = 10) -> DataFrame:
     """The k customers with the largest total amount (refunds subtract; all-null totals
     last; ties by customer_id). Totals are partial-aggregated; the final top-k is a
     TakeOrderedAndProject over one row per customer."""
-    totals = transactions(txns).groupBy("customer_id").agg(
+    totals = transactions(txns, "customer_id", "amount").groupBy("customer_id").agg(
         F.sum("amount").cast("long").alias("total"),
         F.count(F.lit(1)).alias("n_txns"),
     )
@@ -113,7 +118,7 @@ def watchlist_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame) -> Da
     lost_cards = broadcast_if_small(lost.select("card").distinct())
     by_customer = txns.join(flagged_ids, "customer_id", "left_semi").withColumn("rule", F.lit("flagged_customer"))
     by_card = txns.join(lost_cards, "card", "left_semi").withColumn("rule", F.lit("lost_card"))
-    return by_customer.unionByName(by_card).dropDuplicates(["txn_id", "rule"]).select(*ALERT_COLUMNS)
+    return by_customer.unionByName(by_card).select(*ALERT_COLUMNS).distinct()
 
 
 def card_fraud_watchlists(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -147,7 +152,7 @@ def city_change_alerts(txns: DataFrame, window: str = FRAUD_WINDOW, min_changes:
 
     The ordered window is partitioned by (customer, window start), so even the busiest
     customer is split into 10-second slices."""
-    t = transactions(txns).withColumn("window_start", F.window("ts", window).start)
+    t = transactions(txns, "ts", "city", "customer_id").withColumn("window_start", F.window("ts", window).start)
     w = Window.partitionBy("customer_id", "window_start").orderBy("ts", "txn_id")
     city = F.lower(F.trim(F.col("city")))
     prev = F.lag(city).over(w)

@@ -21,7 +21,7 @@ SECONDS_PER_VIEW = 5
 
 def chapter_catalogue(chapters: DataFrame) -> DataFrame:
     """One row per chapter_id with its course (the catalogue repeats rows exactly)."""
-    return broadcast_if_small(chapters.select("chapter_id", "course_id").dropDuplicates(["chapter_id"]))
+    return broadcast_if_small(chapters.select("chapter_id", "course_id").distinct())
 
 
 def course_sizes(catalogue: DataFrame) -> DataFrame:
@@ -92,8 +92,8 @@ def dedup_views(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Drop re-delivered view rows and views of unknown chapters; attach the course."""
     return (
         views.join(chapter_catalogue(chapters), "chapter_id")
-        .dropDuplicates(["view_id"])
         .select("view_id", "user_id", "chapter_id", "course_id", "viewed_at", "seconds_watched")
+        .distinct()
     )
 
 

@@ -25,7 +25,7 @@ def event_time(date_col: str = "trade_date", time_col: str = "trade_time") -> Co
 def clean_ticks(raw: DataFrame, need_price: bool = True, dedup: bool = True) -> DataFrame:
     """One row per tick_id with a readable event time and volume (and price when
     ``need_price``), plus the ``event_time`` column."""
-    ticks = raw.dropDuplicates(["tick_id"]) if dedup else raw
+    ticks = raw.distinct() if dedup else raw
     ticks = ticks.withColumn("event_time", event_time())
     ok = F.col("event_time").isNotNull() & F.col("volume").isNotNull()
     if need_price:
@@ -191,7 +191,7 @@ def write_routes(routed: DataFrame, root: str) -> None:
 def running_tick_stats(raw: DataFrame, block: int = 1 << 20) -> DataFrame:
     """Per symbol and tick (tick_id order): running volume sum, running min/max/mean
     price and the earliest ticks holding the extremes."""
-    ticks = raw.dropDuplicates(["tick_id"])
+    ticks = raw.select("symbol", "tick_id", "price", "volume").distinct()
     has_price = F.col("price").isNotNull()
     stats = blocked_running(
         ticks,
@@ -222,7 +222,7 @@ def trade_running_stats(spark: SparkSession, table_dir: str) -> DataFrame:
 def tick_positions(raw: DataFrame, block: int = 1 << 20) -> DataFrame:
     """Each distinct tick with its 1-based position ``n`` within its symbol and the
     running volume ``cum_volume`` (null volume adds 0), in tick_id order."""
-    ticks = raw.dropDuplicates(["tick_id"])
+    ticks = raw.select("symbol", "tick_id", "price", "volume").distinct()
     return blocked_running(
         ticks, ["symbol"], "tick_id", sums={"cum_volume": F.coalesce(F.col("volume").cast("long"), F.lit(0))},
         count="n", block=block,
