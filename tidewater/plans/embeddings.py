@@ -30,7 +30,7 @@ def fit_kmeans(vectors: DataFrame, k: int, seed: int = SEED, exact: bool = True)
     """k-means (k-means|| start, Lloyd iterations). With ``exact`` the iterations run to
     a fixed point (tol 0), so every vector ends nearest to the mean of its own cluster;
     otherwise the usual tolerance stops them early."""
-    tol, iters = (0.0, 300) if exact else (1e-4, 50)
+    tol, iters = (0.0, 300) if exact else (1e-4, 20)
     return KMeans(k=k, seed=seed, maxIter=iters, tol=tol, featuresCol="features", predictionCol="cluster").fit(vectors)
 
 

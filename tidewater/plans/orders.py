@@ -53,6 +53,18 @@ def nations_per_region(spark: SparkSession, table_dir: str) -> DataFrame:
     ).select("r_name", "nations", "n_nations")
 
 
+def suppliers_per_nation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each nation with its supplier keys in ascending order and their count. Keys are
+    collected after the join, per nation; the list is the requested output."""
+    nations = load(spark, table_dir, "nation").select("n_nationkey", "n_name")
+    suppliers = load(spark, table_dir, "supplier").select("s_suppkey", "s_nationkey")
+    joined = suppliers.join(nations, suppliers.s_nationkey == nations.n_nationkey)
+    return joined.groupBy("n_nationkey", "n_name").agg(
+        F.sort_array(F.collect_list("s_suppkey")).alias("suppliers"),
+        F.count(F.lit(1)).alias("n_suppliers"),
+    )
+
+
 def order_status_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Counts per status and the grand total from one aggregation (grouping sets)."""
     orders = load(spark, table_dir, "orders")
@@ -188,6 +200,12 @@ SELECT r_name, string_agg(n_name, ', ' ORDER BY n_name) AS nations, count(*) AS
 FROM nation JOIN region ON n_regionkey = r_regionkey GROUP BY r_regionkey, r_name
 """
 
+#: Suppliers per nation, in SQL.
+SUPPLIERS_PER_NATION_SQL = """
+SELECT n_nationkey, n_name, list_sort(list(s_suppkey)) AS suppliers, count(*) AS n_suppliers
+FROM supplier JOIN nation ON s_nationkey = n_nationkey GROUP BY 1, 2
+"""
+
 #: Status totals, in SQL.
 ORDER_STATUS_TOTALS_SQL = """
 SELECT o_orderstatus, false AS is_total, count(*) AS orders FROM orders GROUP BY 1
