@@ -46,6 +46,21 @@ def read_files(spark: SparkSession, path: str, schema: T.StructType | str, fmt:
     return reader.load(path)
 
 
+def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+    """Values of a Kafka topic as text lines (``value`` string, plus topic coordinates).
+
+    Needs the Kafka connector on the classpath; with it, offsets are tracked in the
+    query checkpoint like any other source."""
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.select(F.col("value").cast("string").alias("value"), "topic", "partition", "offset", "timestamp")
+
+
 def drain(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()
@@ -64,6 +79,22 @@ def snapshot_sink(store: SnapshotStore, prepare: Callable[[DataFrame], DataFrame
 
 
 # ---- viewing feed --------------------------------------------------------------------
+def watch_minutes_sql(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """The per-minute watching seconds written as SQL over temporary views of the
+    (streaming or batch) viewing feed and the catalogue."""
+    import uuid
+
+    spark = views.sparkSession
+    tag = uuid.uuid4().hex[:8]
+    views.createOrReplaceTempView(f"views_{tag}")
+    chapters.createOrReplaceTempView(f"chapters_{tag}")
+    return spark.sql(
+        f"""SELECT window.start AS window_start, window.end AS window_end, course_id, CAST(count(*) * 5 AS BIGINT) AS seconds
+            FROM views_{tag} v JOIN (SELECT DISTINCT chapter_id, course_id FROM chapters_{tag}) c ON v.chapter_id = c.chapter_id
+            GROUP BY window(v.viewed_at, '1 minute'), c.course_id"""
+    )
+
+
 def start_watch_minutes(views: DataFrame, chapters: DataFrame, titles: DataFrame, store: SnapshotStore,
                         checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
     """Watching seconds per (minute, course), updated continuously; every batch commits
