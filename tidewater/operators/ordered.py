@@ -68,7 +68,14 @@ def blocked_running(
     prefix_cols += [F.max(f"_b_{n}").over(before).alias(f"_p_{n}") for n in maxs]
     prefix = totals.select(*keys, "_blk", *prefix_cols)
 
-    joined = running.join(prefix, [*keys, "_blk"])
+    # Every block has a prefix row. A null-safe join infers no null filters on either
+    # side, so both branches keep identical input shuffles, which Spark then reuses.
+    renamed = prefix.select(*[F.col(k).alias(f"_pk_{k}") for k in [*keys, "_blk"]], *[c for c in prefix.columns if c.startswith("_p_")])
+    cond = None
+    for k in [*keys, "_blk"]:
+        c = running[k].eqNullSafe(renamed[f"_pk_{k}"])
+        cond = c if cond is None else (cond & c)
+    joined = running.join(renamed, cond, "left").drop(*[f"_pk_{k}" for k in [*keys, "_blk"]])
     out = joined
     if count:
         out = out.withColumn(count, F.col(f"_p_{count}") + F.col(f"_r_{count}"))
@@ -111,13 +118,14 @@ def gap_sessions(
     )
     in_bucket = Window.partitionBy(*keys, "_bucket")
     pieces = pieces.withColumn("_edge", (F.col("_sid") == 1) | (F.col("_sid") == F.max("_sid").over(in_bucket)))
-    edges = pieces.where("_edge")
-    chain = Window.partitionBy(*keys).orderBy("_first")
+    # Edge sessions of a key share one stitch group; every inner session is its own group,
+    # so the ordered stitch window only ever holds the edges of one key.
+    group = F.when(F.col("_edge"), F.lit(None).cast("long")).otherwise(F.col("_first"))
+    merged = pieces.withColumn("_group", group)
+    chain = Window.partitionBy(*keys, "_group").orderBy("_first")
     prev_last = F.lag("_last").over(chain)
     starts = F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap_us), F.col("_first"))
-    edges = edges.withColumn("_start", F.max(starts).over(chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    inner = pieces.where(~F.col("_edge")).withColumn("_start", F.col("_first"))
-    merged = edges.unionByName(inner)
+    merged = merged.withColumn("_start", F.max(starts).over(chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     rolled = merged.groupBy(*keys, "_start").agg(
         F.max("_last").alias("_last"), *[_merge(n) for n in measures]
     )
