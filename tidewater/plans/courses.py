@@ -84,8 +84,9 @@ def course_engagement(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def write_course_engagement(spark: SparkSession, table_dir: str, out_path: str) -> None:
-    """Batch entry point: compute the ranked report and store it as a Parquet table."""
-    course_engagement(spark, table_dir).write.mode("overwrite").parquet(out_path)
+    """Batch entry point: compute the ranked report and store it as a Parquet table at
+    ``out_path`` (a new path: existing output is never replaced)."""
+    course_engagement(spark, table_dir).write.parquet(out_path)
 
 
 def dedup_views(views: DataFrame, chapters: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def course_views_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def write_course_views_dedup(spark: SparkSession, table_dir: str, out_path: str) -> None:
-    course_views_dedup(spark, table_dir).write.mode("overwrite").parquet(out_path)
+    course_views_dedup(spark, table_dir).write.parquet(out_path)
 
 
 def catalogue_gaps(chapters: DataFrame, titles: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def trade_window_report(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def write_trade_window_report(spark: SparkSession, table_dir: str, out_path: str) -> None:
-    trade_window_report(spark, table_dir).write.mode("overwrite").parquet(out_path)
+    trade_window_report(spark, table_dir).write.parquet(out_path)
 
 
 def report_lines(report: DataFrame) -> DataFrame:
@@ -85,8 +85,8 @@ def export_report(report: DataFrame, csv_dir: str, text_dir: str) -> str:
     lines in exactly one file (the lines are gathered into one task for that file; the
     report holds one row per symbol and minute, far fewer than the ticks). Returns the
     text folder."""
-    report.write.mode("overwrite").option("header", "true").csv(csv_dir)
-    report_lines(report).coalesce(1).write.mode("overwrite").text(text_dir)
+    report.write.option("header", "true").csv(csv_dir)
+    report_lines(report).coalesce(1).write.text(text_dir)
     return text_dir
 
 
