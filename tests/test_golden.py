@@ -74,3 +74,10 @@ def test_product(spark):
     df = spark.createDataFrame([(1, n) for n in range(1, 6)] + [(2, None)], "k long, n int")
     out = {r.k: r.p for r in df.groupBy("k").agg(F.product("n").alias("p")).collect()}
     assert out == {1: 120.0, 2: None}
+
+
+@pytest.mark.parametrize("block", [1, 7, 1024])
+def test_quartiles_any_block(spark, block):
+    df = spark.createDataFrame([(v,) for v in SALES + [-40, -40, 3]], "amount int")
+    q = {r.p: r.value for r in exact_quantiles(df, "amount", [0.0, 0.25, 0.5, 0.75, 1.0], block=block).collect()}
+    assert q == {0.0: -40, 0.25: 3, 0.5: 600, 0.75: 800, 1.0: 2000}

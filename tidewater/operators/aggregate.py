@@ -5,30 +5,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], block: int = 1024) -> DataFrame:
     """Exact quantiles: for each p, the smallest value v with at least p·n values ≤ v.
 
-    The values are first reduced to one row per distinct value with its count
-    (map-side combined), so only the value domain — not the rows — reaches the single
-    ordered pass that accumulates the counts. Nulls are left out.
+    The values are reduced to one row per distinct value with its count (map-side
+    combined); the running counts over the sorted values then come from the blocked
+    prefix scan, so no single task walks the whole value domain. Nulls are left out.
     """
+    from tidewater.operators.ordered import blocked_running
+
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    ordered = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy()
-    cum = counts.select(
-        col,
-        F.sum("_n").over(ordered).alias("_cum"),
-        F.sum("_n").over(total).alias("_total"),
-    )
+    cum = blocked_running(counts, [], col, sums={"_cum": F.col("_n")}, count=None, block=block)
+    total = counts.agg(F.sum("_n").alias("_total"))
+    scored = cum.crossJoin(F.broadcast(total))
     picks = [
         F.min(F.when(F.col("_cum") >= F.lit(float(p)) * F.col("_total"), F.col(col))).alias(f"q{i}")
         for i, p in enumerate(probs)
     ]
-    row = cum.agg(*picks)
+    row = scored.agg(*picks)
     pairs = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.col(f"q{i}").alias("value")) for i, p in enumerate(probs)])
     return row.select(F.inline(pairs))
 
