@@ -43,6 +43,7 @@ def cluster_embeddings(embeddings: DataFrame, k: int = 10) -> tuple[DataFrame, d
         "sizes": model.summary.clusterSizes,
     }
     log.info("kmeans k=%d sse=%.4f sizes=%s", k, report["sse"], report["sizes"])
+    vectors.unpersist()
     return model.transform(vectors).select("vec_id", F.col("cluster").cast("int")), report
 
 
@@ -60,6 +61,7 @@ def kmeans_sweep(embeddings: DataFrame, ks=range(2, 9)) -> tuple[list[tuple[int,
         rows.append((k, float(model.summary.trainingCost), float(evaluator.evaluate(scored))))
         details[k] = {"centres": [c.tolist() for c in model.clusterCenters()], "sizes": model.summary.clusterSizes}
         log.info("kmeans sweep k=%d sse=%.4f silhouette=%.4f sizes=%s", k, rows[-1][1], rows[-1][2], details[k]["sizes"])
+    vectors.unpersist()
     return rows, details
 
 

@@ -46,6 +46,7 @@ def fit_part_price_model(parts: DataFrame, holdout: float = 0.2) -> tuple[DataFr
         for metric in ("r2", "rmse"):
             report[f"{name}_{metric}"] = RegressionEvaluator(metricName=metric).evaluate(scored)
     log.info("part price model: %s", report)
+    data.unpersist()
     return scored_test.select("p_partkey", "label", "prediction"), report
 
 

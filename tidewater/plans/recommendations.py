@@ -74,6 +74,7 @@ def score_holdout(ratings: DataFrame, holdout: float = 0.1) -> DataFrame:
     weight = min(errors, key=errors.get)
     log.info("ALS residual weight %.2f chosen from validation RMSE %s", weight, errors)
     mean, offsets, model = _fit_residual(train)
+    data.unpersist()
     scored = _predict(model, mean, offsets, data.where("_hold"), weight)
     return scored.select("user_id", "course_id", F.col("rating").cast("double"), F.col("prediction").cast("double"))
 
@@ -90,6 +91,7 @@ def recommend(ratings: DataFrame, n: int = 5) -> DataFrame:
     mean = data.agg(F.avg("rating")).first()[0]
     centred = data.withColumn("_c", F.col("rating") - F.lit(mean)).cache()
     model = _als("_c").fit(centred)
+    centred.unpersist()
     per_user = centred.groupBy("u").agg(F.count(F.lit(1)).alias("_rated"))
     recs = model.recommendForAllUsers(n).select("u", F.posexplode("recommendations").alias("pos", "rec"))
     ranked = recs.join(per_user, "u").where(F.col("pos") < F.col("_rated"))
