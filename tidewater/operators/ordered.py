@@ -28,6 +28,7 @@ def blocked_running(
     maxs: Mapping[str, Column] | None = None,
     count: str | None = "_n",
     block: int = DEFAULT_BLOCK,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Running count, sums, minima and maxima per key in ``order`` (inclusive of the
     current row), computed as block-local windows plus block prefixes.
@@ -38,7 +39,11 @@ def blocked_running(
     """
     sums, mins, maxs = dict(sums or {}), dict(mins or {}), dict(maxs or {})
     blk = F.floor(F.col(order) / F.lit(block)).cast("long")
-    data = df.withColumn("_blk", blk)
+    # One shuffle by (key, block) serves everything below: copies of a row share its
+    # block, so dropping them, the block windows and the block totals all stay local.
+    data = df.withColumn("_blk", blk).repartition(*keys, "_blk")
+    if distinct_rows:
+        data = data.distinct()
     for name, expr in {**sums, **mins, **maxs}.items():
         data = data.withColumn(f"_in_{name}", expr)
     local = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

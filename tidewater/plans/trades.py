@@ -191,7 +191,7 @@ def write_routes(routed: DataFrame, root: str) -> None:
 def running_tick_stats(raw: DataFrame, block: int = 1 << 20) -> DataFrame:
     """Per symbol and tick (tick_id order): running volume sum, running min/max/mean
     price and the earliest ticks holding the extremes."""
-    ticks = raw.select("symbol", "tick_id", "price", "volume").distinct()
+    ticks = raw.select("symbol", "tick_id", "price", "volume")
     has_price = F.col("price").isNotNull()
     stats = blocked_running(
         ticks,
@@ -202,6 +202,7 @@ def running_tick_stats(raw: DataFrame, block: int = 1 << 20) -> DataFrame:
         maxs={"_max": F.when(has_price, F.struct(F.col("price").alias("p"), (-F.col("tick_id")).alias("t")))},
         count=None,
         block=block,
+        distinct_rows=True,
     )
     return stats.select(
         "symbol",
@@ -222,10 +223,10 @@ def trade_running_stats(spark: SparkSession, table_dir: str) -> DataFrame:
 def tick_positions(raw: DataFrame, block: int = 1 << 20) -> DataFrame:
     """Each distinct tick with its 1-based position ``n`` within its symbol and the
     running volume ``cum_volume`` (null volume adds 0), in tick_id order."""
-    ticks = raw.select("symbol", "tick_id", "price", "volume").distinct()
+    ticks = raw.select("symbol", "tick_id", "price", "volume")
     return blocked_running(
         ticks, ["symbol"], "tick_id", sums={"cum_volume": F.coalesce(F.col("volume").cast("long"), F.lit(0))},
-        count="n", block=block,
+        count="n", block=block, distinct_rows=True,
     )
 
 
