@@ -20,8 +20,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], block: int
 
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     cum = blocked_running(counts, [], col, sums={"_cum": F.col("_n")}, count=None, block=block)
-    total = counts.agg(F.sum("_n").alias("_total"))
-    scored = cum.crossJoin(F.broadcast(total))
+    scored = cum.withColumn("_total", counts.agg(F.sum("_n")).scalar())
     picks = [
         F.min(F.when(F.col("_cum") >= F.lit(float(p)) * F.col("_total"), F.col(col))).alias(f"q{i}")
         for i, p in enumerate(probs)
@@ -42,14 +41,12 @@ def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy:
 def zscores(df: DataFrame, col: str, out: str = "z") -> DataFrame:
     """Standard score against population mean and deviation of the non-null values.
 
-    The statistics are one aggregate row joined back to every row (broadcast, one row);
-    the score is null for a null value or a zero deviation."""
-    stats = df.agg(F.avg(col).alias("_mean"), F.stddev_pop(col).alias("_sd"))
-    joined = df.crossJoin(F.broadcast(stats))
-    z = F.when(F.col(col).isNull() | (F.col("_sd") == 0), F.lit(None)).otherwise(
-        (F.col(col) - F.col("_mean")) / F.col("_sd")
-    )
-    return joined.withColumn(out, z.cast("double")).drop("_mean", "_sd")
+    The statistics are one aggregate evaluated as a scalar subquery, whose value every
+    row reads (no join); the score is null for a null value or a zero deviation."""
+    stats = df.agg(F.struct(F.avg(col).alias("mean"), F.stddev_pop(col).alias("sd"))).scalar()
+    mean, sd = F.col("_stats.mean"), F.col("_stats.sd")
+    z = F.when(F.col(col).isNull() | (sd == 0), F.lit(None)).otherwise((F.col(col) - mean) / sd)
+    return df.withColumn("_stats", stats).withColumn(out, z.cast("double")).drop("_stats")
 
 
 def upper_inclusive_bands(value: Column, edges: Sequence[float], labels: Sequence[str]) -> Column:
