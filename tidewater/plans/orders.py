@@ -242,3 +242,11 @@ WITH w AS (SELECT unnest(['small', 'red', 'blue', 'large', 'red widget']) AS wor
 m AS (SELECT p_partkey, word FROM part JOIN w ON starts_with(p_name, word || ' '))
 SELECT * FROM m UNION ALL SELECT p_partkey, NULL FROM part WHERE p_partkey NOT IN (SELECT p_partkey FROM m)
 """
+
+#: Sales count and value per part, null where a part has no sales, in SQL.
+BOOK_SUMMARY_SQL = """
+SELECT p.p_partkey, p.p_name, s.sales, s.sales_value, CAST(NULL AS DOUBLE) AS mean_rating
+FROM part p
+LEFT JOIN (SELECT l_partkey, count(*) AS sales, sum(l_extendedprice) AS sales_value
+           FROM lineitem GROUP BY l_partkey) s ON p.p_partkey = s.l_partkey
+"""
