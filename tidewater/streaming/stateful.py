@@ -38,15 +38,25 @@ RUNNING_OUT = (
 
 
 def _running_extreme(values: np.ndarray, ticks: np.ndarray, start_v, start_t, smaller: bool):
-    """Running extreme and the earliest tick holding it; NaN values are skipped."""
-    best_v = np.empty(len(values))
-    best_t = np.empty(len(values), dtype="float64")
-    cur_v = np.nan if start_v is None else float(start_v)
-    cur_t = np.nan if start_t is None else float(start_t)
-    for i, (v, t) in enumerate(zip(values, ticks)):
-        if not np.isnan(v) and (np.isnan(cur_v) or (v < cur_v if smaller else v > cur_v)):
-            cur_v, cur_t = v, t
-        best_v[i], best_t[i] = cur_v, cur_t
+    """Running extreme and the earliest tick holding it, continuing from (start_v,
+    start_t); NaN values are skipped. Vectorised: a row sets a new extreme when it beats
+    every earlier value strictly, and each row reads the latest such row."""
+    n = len(values)
+    sign = 1.0 if smaller else -1.0
+    has = ~np.isnan(values)
+    keyed = np.where(has, values * sign, np.inf)
+    started = start_v is not None and not np.isnan(start_v)
+    start_k = start_v * sign if started else np.inf
+    best_before = np.minimum.accumulate(np.concatenate(([start_k], keyed)))[:-1]
+    seen_before = np.concatenate(([started], np.logical_or.accumulate(has)[:-1])) | started
+    is_new = has & (~seen_before | (keyed < best_before))
+    latest = np.maximum.accumulate(np.where(is_new, np.arange(n), -1))
+    found = latest >= 0
+    at = np.maximum(latest, 0)
+    start_vf = float(start_v) if started else np.nan
+    start_tf = float(start_t) if start_t is not None else np.nan
+    best_v = np.where(found, values[at], start_vf)
+    best_t = np.where(found, ticks[at].astype("float64"), start_tf)
     return best_v, best_t
 
 
@@ -124,16 +134,21 @@ def count_reset_state_fn(size: int):
         rows = _batch(pdfs, "tick_id", last)
         if rows.empty:
             return
-        out = []
-        for tick, vol in zip(rows["tick_id"].to_numpy(), rows["volume"].astype("float64").fillna(0).to_numpy()):
-            n += 1
-            partial += int(vol)
-            if n % size == 0:
-                out.append((key[0], n // size, partial, int(tick)))
-                partial = 0
-        state.update((int(rows["tick_id"].iloc[-1]), n, partial))
-        if out:
-            yield pd.DataFrame(out, columns=["symbol", "block", "block_volume", "last_tick"])
+        vol = rows["volume"].astype("float64").fillna(0).to_numpy().astype("int64")
+        ticks = rows["tick_id"].to_numpy()
+        pos = n + np.arange(1, len(rows) + 1)
+        # Volume since the open block began, carried in from earlier batches.
+        cum = partial + np.cumsum(vol)
+        hit = pos % size == 0
+        ends = cum[hit]
+        state.update((int(ticks[-1]), int(pos[-1]), int(cum[-1] - (ends[-1] if len(ends) else 0))))
+        if len(ends):
+            yield pd.DataFrame({
+                "symbol": key[0],
+                "block": pos[hit] // size,
+                "block_volume": np.diff(ends, prepend=0),
+                "last_tick": ticks[hit],
+            })
 
     return fn
 
@@ -149,26 +164,39 @@ def buffered_flush_state_fn(threshold: int):
     def fn(key, pdfs, state):
         if state.exists:
             last, flushes, ticks, prices, volumes = state.get
-            ticks, prices, volumes = list(ticks), list(prices), list(volumes)
         else:
             last, flushes, ticks, prices, volumes = None, 0, [], [], []
         rows = _batch(pdfs, "tick_id", last)
         if rows.empty:
             return
-        for t, p, v in zip(rows["tick_id"], rows["price"], rows["volume"]):
-            ticks.append(int(t))
-            prices.append(None if pd.isna(p) else float(p))
-            volumes.append(None if pd.isna(v) else int(v))
-        out = []
-        while len(ticks) >= threshold:
-            flushes += 1
-            for i in range(threshold):
-                out.append((key[0], ticks[i], flushes, prices[i], volumes[i]))
-            ticks, prices, volumes = ticks[threshold:], prices[threshold:], volumes[threshold:]
-        state.update((int(rows["tick_id"].iloc[-1]), flushes, ticks, prices, volumes))
-        if out:
-            frame = pd.DataFrame(out, columns=["symbol", "tick_id", "flush", "price", "volume"])
-            frame["volume"] = frame["volume"].astype("Int32")
-            yield frame
+        held = pd.DataFrame({
+            "tick_id": pd.array(list(ticks), dtype="int64"),
+            "price": pd.array(list(prices), dtype="Float64"),
+            "volume": pd.array(list(volumes), dtype="Int32"),
+        })
+        new = pd.DataFrame({
+            "tick_id": rows["tick_id"].astype("int64"),
+            "price": rows["price"].astype("Float64"),
+            "volume": rows["volume"].astype("Int32"),
+        })
+        buffer = pd.concat([held, new], ignore_index=True)
+        released = len(buffer) // threshold * threshold
+        kept = buffer.iloc[released:]
+        state.update((
+            int(rows["tick_id"].iloc[-1]),
+            flushes + released // threshold,
+            kept["tick_id"].tolist(),
+            [None if pd.isna(p) else float(p) for p in kept["price"]],
+            [None if pd.isna(v) else int(v) for v in kept["volume"]],
+        ))
+        if released:
+            out = buffer.iloc[:released]
+            yield pd.DataFrame({
+                "symbol": key[0],
+                "tick_id": out["tick_id"].to_numpy(),
+                "flush": flushes + 1 + np.arange(released) // threshold,
+                "price": out["price"].astype("float64").to_numpy(),
+                "volume": out["volume"].array,
+            })
 
     return fn
