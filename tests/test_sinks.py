@@ -47,3 +47,16 @@ def test_json_table_and_rejects(spark, sf001):
     assert spark.read.parquet(f"{root}/failed").count() == rows.where("NOT accepted").count()
     bad = posts.invalid_bodies(load(spark, sf001, "post_json"))
     assert bad.count() > 0 and bad.where(F.col("body").startswith("{") & F.col("body").endswith("}")).count() < bad.count()
+
+
+def test_quality_pass_writes_kept_lines_and_leaves_session_usable(spark, sf001):
+    from tidewater.plans import logs, subscribers
+    from tidewater.session import fresh_dir
+
+    kept = fresh_dir(spark, "quality-test")
+    counters = logs.access_quality_counters(spark, sf001, kept).first()
+    stored = spark.read.parquet(kept)
+    assert stored.count() == counters.kept_rows
+    assert stored.where("status < 500 OR status IS NULL").count() == 0
+    # Later model evaluation in the same session still runs.
+    assert subscribers.subscriber_churn_classifier(spark, sf001).count() > 0

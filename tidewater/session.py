@@ -61,3 +61,16 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused path below the shared folder for one run of one job."""
     return f"{shared_root(spark)}/tidewater/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def child_session(spark: SparkSession) -> SparkSession:
+    """A new session on the same cluster carrying this session's settings.
+
+    It has its own SQL state (views, functions, observations) but shares the
+    SparkContext and cached data, so work started there does not change this session.
+    """
+    side = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key) and side.conf.get(key, None) != value:
+            side.conf.set(key, value)
+    return side
