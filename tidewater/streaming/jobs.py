@@ -22,7 +22,7 @@ from tidewater.functions.posts import decode_posts
 from tidewater.plans.courses import watch_seconds_per_minute, with_titles
 from tidewater.plans.posts import token_counts
 from tidewater.plans.trades import event_time
-from tidewater.sources.store import SnapshotStore
+from tidewater.sources.store import SnapshotStore, newest_per_key
 from tidewater.streaming import stateful
 
 # State functions run in Python workers; ship them by value so workers need no install.
@@ -305,27 +305,32 @@ def start_card_lines(lines: DataFrame, table_path: str, rejects_path: str, check
 
 
 # ---- social posts ------------------------------------------------------------------
-def start_post_tokens(posts: DataFrame, store: SnapshotStore, checkpoint: str, prefix: str = "",
+def start_post_tokens(posts: DataFrame, updates_path: str, checkpoint: str, prefix: str = "",
                       trigger: Trigger | None = None) -> StreamingQuery:
     """Running token counts of post texts (one post per post_id). Counts live in the
-    checkpointed aggregation state; each batch emits the tokens it changed and merges
-    them into ``store``."""
+    checkpointed aggregation state; each batch appends only the tokens it changed, with
+    their new totals, under its own ``batch_id`` partition of ``updates_path`` (a
+    replayed batch overwrites just that partition). A batch therefore costs the tokens
+    it touched, not the whole vocabulary; ``current_token_counts`` reads the totals."""
     unique = posts.dropDuplicates(["post_id"])
     decoded = decode_posts(unique).where(F.col("valid") & F.col("text").isNotNull())
     counts = token_counts(decoded, "text", prefix)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        head = store.head()
-        if head is None:
-            merged = batch
-        else:
-            merged = store.read().join(batch.select("token"), "token", "left_anti").unionByName(batch)
-        store.commit(merged, mark={"batch_id": batch_id})
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(updates_path)
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, trigger).start()
 
 
+def current_token_counts(spark: SparkSession, updates_path: str) -> DataFrame:
+    """Each token's newest total from the update log (a decomposable ``max_by`` per
+    token, reduced map-side before its shuffle)."""
+    updates = spark.read.parquet(updates_path)
+    return newest_per_key(updates, ["token"], "batch_id").select("token", "n")
+
+
 # ---- market ticks ------------------------------------------------------------------
 def _by_symbol(ticks: DataFrame, fn, out_schema: str, state_schema: str) -> DataFrame:
     cols = ticks.select("symbol", "tick_id", "price", "volume")
