@@ -364,9 +364,12 @@ def start_append(df: DataFrame, path: str, checkpoint: str, trigger: Trigger | N
 def late_tick_sessions(ticks: DataFrame, gap: str = "10 seconds", lateness: str = "3500 milliseconds") -> DataFrame:
     """Per-symbol activity sessions over event time, closed by a watermark of newest event
     time minus ``lateness``; ticks arriving for a session that has already closed are
-    dropped (counted in the query's ``numRowsDroppedByWatermark``)."""
+    dropped (counted in the query's ``numRowsDroppedByWatermark``). Copies of a tick
+    (same tick_id, hence the same event time) count once; the de-duplication state is
+    bounded by the same watermark."""
     timed = ticks.withColumn("event_time", event_time()).where(F.col("event_time").isNotNull() & F.col("volume").isNotNull())
-    sessions = timed.withWatermark("event_time", lateness).groupBy("symbol", F.session_window("event_time", gap).alias("s")).agg(
+    unique = timed.withWatermark("event_time", lateness).dropDuplicates(["tick_id", "event_time"])
+    sessions = unique.groupBy("symbol", F.session_window("event_time", gap).alias("s")).agg(
         F.count(F.lit(1)).alias("n_ticks"), F.sum("volume").cast("long").alias("total_volume")
     )
     return sessions.select("symbol", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "n_ticks", "total_volume")
