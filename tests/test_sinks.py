@@ -1,6 +1,8 @@
 """Sinks: what a job writes reads back as the plan's rows, in the promised layout, and
 existing output is never replaced."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -60,3 +62,24 @@ def test_quality_pass_writes_kept_lines_and_leaves_session_usable(spark, sf001):
     assert stored.where("status < 500 OR status IS NULL").count() == 0
     # Later model evaluation in the same session still runs.
     assert subscribers.subscriber_churn_classifier(spark, sf001).count() > 0
+
+
+def test_report_lines_keep_field_positions(spark):
+    import datetime as dt
+
+    row = [("S", dt.datetime(2025, 1, 2, 3, 4, 5), None, 1.5, 12.345, 7, None, None)]
+    schema = (
+        "symbol string, window_start timestamp, max_price double, min_price double, "
+        "price_change_pct double, max_volume bigint, min_volume bigint, volume_change_pct double"
+    )
+    line = trades.report_lines(spark.createDataFrame(row, schema)).first().line
+    assert line == "S, 2025-01-02 03:04:05, , 1.5, 12.35, 7, , "
+
+
+def test_trade_report_text_export_follows_report(spark, sf001):
+    root = fresh_dir(spark, "report-export-test")
+    lines = trades.trade_report_export(spark, sf001, root)
+    report = trades.trade_window_report(spark, sf001)
+    assert lines.count() == report.count()
+    assert _same(lines, trades.report_lines(report))
+    assert len([f for f in os.listdir(f"{root}/text") if f.startswith("part-")]) == 1

@@ -66,18 +66,23 @@ def write_trade_window_report(spark: SparkSession, table_dir: str, out_path: str
 
 def report_lines(report: DataFrame) -> DataFrame:
     """One text line per report row: symbol, window start (yyyy-MM-dd HH:mm:ss), prices,
-    price change (two decimals), volumes and volume change (two decimals), joined by ', '."""
+    price change (two decimals), volumes and volume change (two decimals), joined by ', '.
+    A null value is an empty field, so every line has the same eight positions."""
+
+    def two_decimals(name: str) -> F.Column:
+        return F.when(F.col(name).isNotNull(), F.format_string("%.2f", F.col(name)))
+
     fields = [
         F.col("symbol"),
         F.date_format("window_start", "yyyy-MM-dd HH:mm:ss"),
         F.col("max_price").cast("string"),
         F.col("min_price").cast("string"),
-        F.format_string("%.2f", F.col("price_change_pct")),
+        two_decimals("price_change_pct"),
         F.col("max_volume").cast("string"),
         F.col("min_volume").cast("string"),
-        F.format_string("%.2f", F.col("volume_change_pct")),
+        two_decimals("volume_change_pct"),
     ]
-    return report.select(F.concat_ws(", ", *fields).alias("line"))
+    return report.select(F.concat_ws(", ", *[F.coalesce(f, F.lit("")) for f in fields]).alias("line"))
 
 
 def export_report(report: DataFrame, csv_dir: str, text_dir: str) -> str:
