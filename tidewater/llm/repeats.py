@@ -10,8 +10,8 @@ Sorting every suffix of a corpus would move many times its size. So the sort sta
 sample that loses nothing: in each window of LENGTH bytes, the 32-byte bucket with the smallest
 name is its anchor, and equal windows have equal anchors. The windows of one anchor travel as
 one row, sorted by (32-byte bucket, name of the whole stretch). Stretches that are equal are
-settled there; where one bucket holds different stretches, their single windows are compared
-in a second sort.
+settled there. Where one bucket holds different stretches, their bytes follow to the task that
+has the bucket, which compares their single windows.
 """
 
 from __future__ import annotations
@@ -34,7 +34,12 @@ PART = 1 << 19
 A, B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 #: What is known of a row: to be sorted, to be compared window by window, or repeated.
 OPEN, SHARED, SINGLE, REPEATED = 0, 1, 2, 3
-ROWS = "bucket long, stretch long, doc long, first long, last long, state int"
+#: A row's place packs the first start, how many more follow, and the state.
+ROWS = "bucket long, stretch long, doc long, place long"
+FIRST, MORE = 22, 2
+#: Stretches in one bucket beyond which their windows are dealt out singly.
+CROWD = 50_000
+PIECES = "bucket long, doc long, first long, piece binary"
 
 
 def _refine(near: np.ndarray, far: np.ndarray) -> np.ndarray:
@@ -110,7 +115,13 @@ def stretches(docs: list[int], texts: list[bytes]) -> dict[str, np.ndarray]:
     return dict(zip(("bucket", "stretch", "doc", "first", "last"), columns, strict=True))
 
 
-def _settled(rows: dict[str, np.ndarray], windows: bool) -> dict[str, np.ndarray]:
+def _later(rows: dict[str, np.ndarray], new: np.ndarray) -> np.ndarray:
+    """Which rows, in order, start later than the first of their run."""
+    leader = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    return (rows["doc"] != rows["doc"][leader]) | (rows["first"] != rows["first"][leader])
+
+
+def _settled(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Settle what one batch of rows can by itself, so that a string which is everywhere sends
     one row a batch to the task that sorts its bucket."""
     order = np.lexsort((rows["first"], rows["doc"], rows["stretch"], rows["bucket"]))
@@ -120,23 +131,21 @@ def _settled(rows: dict[str, np.ndarray], windows: bool) -> dict[str, np.ndarray
     head[1:] = rows["bucket"][1:] != rows["bucket"][:-1]
     new = head.copy()  # first of equal stretches
     new[1:] |= rows["stretch"][1:] != rows["stretch"][:-1]
-    leader = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    later = (rows["doc"] != rows["doc"][leader]) | (rows["first"] != rows["first"][leader])
+    later = _later(rows, new)
     state = np.where(later, REPEATED, OPEN)
-    keep = new | later
-    if not windows:
-        group = np.cumsum(head) - 1
-        mixed = np.bincount(group[new], minlength=group[-1] + 1 if n else 0)[group] > 1 if n else head
-        state[new & mixed] = SINGLE
-        extra = {k: v[head & mixed] for k, v in rows.items()}  # tells other batches that the bucket is mixed
-        rows = {k: np.concatenate((v[keep], extra[k])) for k, v in rows.items()}
-        state = np.concatenate((state[keep], np.full(len(extra["doc"]), SHARED)))
-    else:
-        rows, state = {k: v[keep] for k, v in rows.items()}, state[keep]
+    group = np.cumsum(head) - 1
+    mixed = np.bincount(group[new], minlength=n)[group] > 1
+    state[new & mixed] = SINGLE
+    keep, extra = new | later, head & mixed  # the extra row tells other batches that the bucket is mixed
+    rows = {k: np.concatenate((v[keep], v[extra])) for k, v in rows.items()}
+    state = np.concatenate((state[keep], np.full(int(extra.sum()), SHARED)))
     settled = state >= SINGLE  # these only pass through, each in a bucket of its own
     own = (rows["doc"].astype(np.uint64) * A + rows["first"].astype(np.uint64)) * B
-    rows["bucket"] = np.where(settled, own.view(np.int64), rows["bucket"])
-    return rows | {"state": state.astype(np.int32)}
+    place = (rows["first"] << FIRST) | ((rows["last"] - rows["first"]) << MORE) | state
+    return {
+        "bucket": np.where(settled, own.view(np.int64), rows["bucket"]), "stretch": np.where(settled, rows["bucket"], rows["stretch"]),
+        "doc": rows["doc"], "place": place,
+    }
 
 
 def _bytes(column: pa.Array) -> list[bytes]:
@@ -145,43 +154,105 @@ def _bytes(column: pa.Array) -> list[bytes]:
 
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_pydict(_settled(stretches(batch["doc"].to_pylist(), _bytes(batch["text"])), False))
-
-
-def _windowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows for the single windows in the ranges listed with each document."""
-    for batch in batches:
-        doc, first, name = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for i in np.flatnonzero(batch["ranges"].is_valid().to_numpy(zero_copy_only=False)):
-            text = (batch["text"][int(i)].as_py() or "").encode()
-            ranges = batch["ranges"][int(i)].values
-            for low, high in zip(ranges.field("first").to_pylist(), ranges.field("last").to_pylist(), strict=True):
-                piece = text[low : high + LENGTH]
-                if len(piece) >= LENGTH:
-                    found = buckets(piece)[1]
-                    name.append(found.view(np.int64))
-                    first.append(np.arange(low, low + len(found)))
-                    doc.append(np.full(len(found), batch["doc"][int(i)].as_py()))
-        rows = {"bucket": np.concatenate(name), "doc": np.concatenate(doc), "first": np.concatenate(first)}
-        rows |= {"stretch": np.zeros(len(rows["doc"]), np.int64), "last": rows["first"]}
-        settled = _settled(rows, True)
-        yield pa.RecordBatch.from_pydict({k: settled[k] for k in ("bucket", "stretch", "doc", "first", "last", "state")})
+        yield pa.RecordBatch.from_pydict(_settled(stretches(batch["doc"].to_pylist(), _bytes(batch["text"]))))
 
 
 def _sorted_states(rows: DataFrame) -> DataFrame:
-    """The state of each row after sorting: repeated if an equal stretch starts earlier, single
-    if its bucket holds other stretches too."""
-    ordered = Window.partitionBy("bucket").orderBy("stretch", "doc", "first")
+    """What sorting tells of each stretch: repeated if an equal one starts earlier, single if
+    its bucket holds others too. The rest is not repeated and has no row."""
+    ordered = Window.partitionBy("bucket").orderBy("stretch", "doc", "place")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    place = F.struct("doc", "first")
-    repeated = (F.lag("stretch").over(ordered) == F.col("stretch")) & (F.lag(place).over(ordered) < place)
-    mixed = (F.min("stretch").over(whole) != F.max("stretch").over(whole)) | (F.max((F.col("state") == SHARED).cast("int")).over(whole) == 1)
-    state = F.when(F.col("state") >= SINGLE, F.col("state")).when(repeated, REPEATED).when(mixed & (F.col("state") == OPEN), SINGLE)
-    return rows.select("doc", "first", "last", state.alias("state")).where("state is not null")
+    first, known = F.shiftright("place", FIRST), F.col("place").bitwiseAND(3)
+    at = F.struct("doc", first.alias("first"))
+    repeated = (F.lag("stretch").over(ordered) == F.col("stretch")) & (F.lag(at).over(ordered) < at)
+    mixed = (F.min("stretch").over(whole) != F.max("stretch").over(whole)) | (F.max((known == SHARED).cast("int")).over(whole) == 1)
+    state = F.when(known >= SINGLE, known).when(repeated, REPEATED).when(mixed & (known == OPEN), SINGLE)
+    more = F.shiftright("place", MORE).bitwiseAND((1 << (FIRST - MORE)) - 1)
+    bucket = F.when(known >= SINGLE, F.col("stretch")).otherwise(F.col("bucket"))
+    return rows.select(bucket.alias("bucket"), "doc", first.alias("first"), (first + more).alias("last"), state.alias("state")).where("state is not null")
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the ranges listed with each document. Ranges of crowded buckets are cut
+    into windows, which go by their own names, each once a batch; what a batch finds repeated
+    comes without bytes."""
+    for batch in batches:
+        bucket, doc, first, piece = [], [], [], []
+        names: list[dict[str, np.ndarray]] = []
+        for i in np.flatnonzero(batch["ranges"].is_valid().to_numpy(zero_copy_only=False)).tolist():
+            text, own, ranges = (batch["text"][i].as_py() or "").encode(), batch["doc"][i].as_py(), batch["ranges"][i].values
+            for low, high, name, crowded in zip(*(ranges.field(k).to_pylist() for k in ("first", "last", "bucket", "crowded")), strict=True):
+                part = text[low : high + LENGTH]
+                if len(part) < LENGTH:
+                    continue
+                if crowded:
+                    found = buckets(part)[1].view(np.int64)
+                    names.append({"name": found, "doc": np.full(len(found), own), "first": np.arange(low, low + len(found))})
+                    names[-1]["piece"] = np.array([part[j : j + LENGTH] for j in range(len(found))], object)
+                else:
+                    bucket.append(name), doc.append(own), first.append(low), piece.append(part)
+        if names:
+            rows = {k: np.concatenate([n[k] for n in names]) for k in names[0]}
+            order = np.lexsort((rows["first"], rows["doc"], rows["name"]))
+            rows = {k: v[order] for k, v in rows.items()}
+            new = np.concatenate(([True], rows["name"][1:] != rows["name"][:-1]))
+            later = _later(rows, new)
+            for k, out in (("name", bucket), ("doc", doc), ("first", first)):
+                out.extend(rows[k][new | later].tolist())
+            piece.extend(np.where(later, b"", rows["piece"])[new | later].tolist())
+        yield pa.RecordBatch.from_arrays([pa.array(bucket, pa.int64()), pa.array(doc, pa.int64()), pa.array(first, pa.int64()), pa.array(piece, pa.binary())], ["bucket", "doc", "first", "piece"])
+
+
+def _runs(doc: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+    """Starts that follow each other as ranges."""
+    order = np.lexsort((first, doc))
+    doc, first = doc[order], first[order]
+    new = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (first[1:] > first[:-1] + 1)))) if len(doc) else np.empty(0, np.int64)
+    return pa.RecordBatch.from_pydict({"doc": doc[new], "first": first[new], "last": first[np.append(new[1:], len(doc)) - 1] if len(doc) else first})
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges of windows that start earlier elsewhere, from pieces sorted by bucket. Equal
+    windows have equal buckets, so each bucket is judged by itself."""
+    held: list[tuple[int, int, int, bytes]] = []
+
+    def out(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        short = [(d, f) for _, d, f, p in rows if not p]
+        found = {"doc": [np.array([d for d, _ in short], np.int64)], "first": [np.array([f for _, f in short], np.int64)]}
+        rows = [r for r in rows if r[3]]
+        size = 4096
+        windows: dict[str, list[np.ndarray]] = {"name": [], "doc": [], "first": []}
+        for at in range(0, len(rows), size):
+            part = rows[at : at + size]
+            starts = np.array([f for _, _, f, _ in part])
+            for whole, data, index, inside in _parts(list(range(len(part))), [p for _, _, _, p in part]):
+                index = index[whole]
+                windows["name"].append(buckets(data)[1][whole])
+                windows["doc"].append(np.array([d for _, d, _, _ in part])[index])
+                windows["first"].append(starts[index] + inside[whole])
+        if windows["name"]:
+            together = {k: np.concatenate(v) for k, v in windows.items()}
+            order = np.lexsort((together["first"], together["doc"], together["name"]))
+            together = {k: v[order] for k, v in together.items()}
+            later = _later(together, np.concatenate(([True], together["name"][1:] != together["name"][:-1])))
+            found["doc"].append(together["doc"][later])
+            found["first"].append(together["first"][later])
+        return _runs(np.concatenate(found["doc"]), np.concatenate(found["first"]))
+
+    for batch in batches:
+        held.extend(zip(*(batch[c].to_pylist() for c in ("bucket", "doc", "first", "piece")), strict=True))
+        end = len(held)
+        while end and held[end - 1][0] == held[-1][0]:  # the last bucket may go on
+            end -= 1
+        if end:
+            yield out(held[:end])
+            held = held[end:]
+    if held:
+        yield out(held)
 
 
-def _by_document(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+def _by_document(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy("doc").agg(F.collect_list(F.struct("first", "last", *columns)).alias("ranges"))
 
 
 def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -193,8 +264,12 @@ def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     plain = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     rows = plain.where("doc is not null and text is not null").mapInArrow(_anchored, ROWS)
     known = stage(_sorted_states(rows), "repeats")
-    windows = plain.join(_by_document(known.where(F.col("state") == SINGLE)), "doc", "left").mapInArrow(_windowed, ROWS)
-    return _by_document(_sorted_states(windows).union(known).where(F.col("state") == REPEATED))
+    single = known.where(F.col("state") == SINGLE)
+    crowds = single.groupBy("bucket").count().where(F.col("count") > CROWD).select("bucket", F.lit(True).alias("crowded"))
+    asked = _by_document(single.join(crowds, "bucket", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False))), "bucket", "crowded")
+    pieces = plain.join(asked, "doc", "left").mapInArrow(_pieces, PIECES)
+    compared = pieces.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_compared, "doc long, first long, last long")
+    return _by_document(compared.union(known.where(F.col("state") == REPEATED).select("doc", "first", "last")))
 
 
 def without_ranges(text: Column, ranges: Column, characters: bool = False) -> Column:
