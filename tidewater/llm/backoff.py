@@ -29,11 +29,14 @@ from tidewater.llm.staging import fold, stage
 from tidewater.sources.tables import load
 
 TOKENS = 2_500_000
-SHORT, ENDING = 4, 3
+SHORT, ENDING = 3, 2
 DISCOUNTED = 5
 END_CLASS = 1
+FACTS = "block long, kind int, keys binary, figures binary"
 CORPUS = "block long, docs array<long>, held array<boolean>, sizes array<long>, tokens binary, words binary, classes binary, counts binary"
 WORDS, PAIRS, CLASSES, TEXTS = range(4)
+#: Facts that a task gathers before it sends them on.
+GATHERED = 1_000_000
 
 
 def word_class(word: bytes) -> int:
@@ -188,16 +191,19 @@ def scores(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "
     )
     held = words.select("block", "class").distinct()
     known = held.join(single.join(weights, "class", "left"), "class")
-    none = F.lit(0.0)
-    facts = (
-        words.where("total > 0").select("block", F.lit(WORDS).alias("kind"), "key", F.col("total").cast("double").alias("a"), none.alias("b"), none.alias("c"), none.alias("d"), none.alias("e"))
-        .union(pairs.where("total > 0").select("block", F.lit(PAIRS), "key", F.col("total").cast("double"), none, none, none, none))
-        .union(known.select("block", F.lit(CLASSES), "class", "share", F.col("in_class").cast("double"), "new_word", F.coalesce(F.col("followed").cast("double"), none), F.coalesce("backoff", F.lit(1.0))))
-    )
+    figures = ("a", "b", "c", "d", "e")
+    facts = [
+        words.where("total > 0").select("block", "key", F.col("total").cast("double").alias("a")).mapInArrow(_gathered(WORDS), FACTS),
+        pairs.where("total > 0").select("block", "key", F.col("total").cast("double").alias("a")).mapInArrow(_gathered(PAIRS), FACTS),
+        known.select(
+            "block", F.col("class").alias("key"), F.col("share").alias("a"), F.col("in_class").cast("double").alias("b"), F.col("new_word").alias("c"),
+            F.coalesce(F.col("followed").cast("double"), F.lit(0.0)).alias("d"), F.coalesce("backoff", F.lit(1.0)).alias("e"),
+        ).mapInArrow(_gathered(CLASSES, figures), FACTS),
+    ]
     texts = ("docs", "held", "sizes", "tokens", "words", "classes")
     types = dict(corpus.dtypes)
-    together = facts.select("*", *[F.lit(None).cast(types[c]).alias(c) for c in texts]).union(
-        corpus.select("block", F.lit(TEXTS), F.lit(0).cast("long"), none, none, none, none, none, *texts)
+    together = facts[0].union(facts[1]).union(facts[2]).select("*", *[F.lit(None).cast(types[c]).alias(c) for c in texts]).union(
+        corpus.select("block", F.lit(TEXTS), F.lit(None).cast("binary"), F.lit(None).cast("binary"), *texts)
     )
     score = _scorer(size["tokens"], size["words"], np.array(by_word), np.array(by_pair), new_class)
     return together.repartition("block").sortWithinPartitions("block", "kind").mapInArrow(
@@ -205,6 +211,34 @@ def scores(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "
     )
 
 
+def _gathered(kind: int, figures: tuple[str, ...] = ("a",)):
+    """Function that joins a task's facts for each block into one row."""
+
+    def out(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        block, key, *values = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.lexsort((key, block))
+        edges = np.flatnonzero(np.concatenate(([True], block[order][1:] != block[order][:-1])))
+        parts = np.split(order, edges[1:])
+        return pa.RecordBatch.from_pydict({
+            "block": block[order][edges], "kind": np.full(len(edges), kind, np.int32), "keys": [_squeeze(key[p]) for p in parts],
+            "figures": [_squeeze(np.concatenate([v[p] for v in values])) for p in parts],
+        })
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            if len(batch):
+                held.append(tuple(batch[c].to_numpy() for c in ("block", "key", *figures)))
+                size += len(batch)
+            if size >= GATHERED:
+                yield out(held)
+                held, size = [], 0
+        if held:
+            yield out(held)
+
+    return gather
+
+
 def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float = 0.0) -> np.ndarray:
     if not len(keys):
         return np.full(len(wanted), missing)
@@ -219,19 +253,19 @@ def _scorer(train: int, kinds: int, by_word: np.ndarray, by_pair: np.ndarray, ne
     def kept(n: np.ndarray, factors: np.ndarray) -> np.ndarray:
         return n * factors[np.minimum(n, DISCOUNTED + 1).astype(np.int64)]
 
-    def scored(facts: dict[int, list[np.ndarray]], row: dict) -> pa.RecordBatch:
-        table = {k: np.concatenate(facts[k], axis=1) if facts[k] else np.zeros((6, 0)) for k in facts}
-        key = {k: np.ascontiguousarray(table[k][0]).view(np.int64) for k in facts}
+    def scored(facts: dict[int, list[tuple[np.ndarray, np.ndarray]]], row: dict) -> pa.RecordBatch:
+        key = {k: np.concatenate([x for x, _ in v] or [np.empty(0, np.int64)]) for k, v in facts.items()}
+        table = {k: np.concatenate([x for _, x in v] or [np.empty((5, 0))], axis=1) for k, v in facts.items()}
         sizes = np.array(row["sizes"])
         tokens, words, classes = _expand(row["tokens"], np.uint32), _expand(row["words"], np.uint64), _expand(row["classes"], np.uint32)
-        count = _lookup(key[WORDS], table[WORDS][1], words.view(np.int64))
+        count = _lookup(key[WORDS], table[WORDS][0], words.view(np.int64))
         share, in_class, new_word, followed, backoff = (
-            _lookup(key[CLASSES], table[CLASSES][i], classes.astype(np.int64), m) for i, m in ((1, new_class), (2, 0.0), (3, 1.0), (4, 0.0), (5, 1.0))
+            _lookup(key[CLASSES], table[CLASSES][i], classes.astype(np.int64), m) for i, m in enumerate((new_class, 0.0, 1.0, 0.0, 1.0))
         )
         within = np.where(count > 0, kept(count, by_word) / (in_class + 1), new_word)
         within[classes % 2 == 1] = 1.0  # the class is the word
         pairs, place = np.unique(_pairs_of(classes[tokens], sizes), return_inverse=True)
-        together = _lookup(key[PAIRS], table[PAIRS][1], pairs.view(np.int64))[place]
+        together = _lookup(key[PAIRS], table[PAIRS][0], pairs.view(np.int64))[place]
         starts = np.cumsum(sizes) - sizes
         before = np.empty_like(tokens)
         before[1:] = tokens[:-1]
@@ -245,20 +279,15 @@ def _scorer(train: int, kinds: int, by_word: np.ndarray, by_pair: np.ndarray, ne
         })
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        facts: dict[int, list[np.ndarray]] = {WORDS: [], PAIRS: [], CLASSES: []}
+        facts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {WORDS: [], PAIRS: [], CLASSES: []}
         for batch in batches:
-            kind = batch["kind"].to_numpy()
-            numbers = np.vstack([batch["key"].to_numpy().view(np.float64), *(batch[c].to_numpy() for c in "abcde")])
-            at = 0
-            for text in [*np.flatnonzero(kind == TEXTS).tolist(), len(kind)]:
-                for k in facts:
-                    chosen = np.flatnonzero(kind[at:text] == k) + at
-                    if len(chosen):
-                        facts[k].append(numbers[: 6 if k == CLASSES else 2, chosen])
-                if text < len(kind):
-                    yield scored(facts, {c: batch[c][text].as_py() for c in ("docs", "held", "sizes", "tokens", "words", "classes")})
+            for i, kind in enumerate(batch["kind"].to_pylist()):
+                if kind == TEXTS:
+                    yield scored(facts, {c: batch[c][i].as_py() for c in ("docs", "held", "sizes", "tokens", "words", "classes")})
                     facts = {k: [] for k in facts}
-                at = text + 1
+                else:
+                    keys = _expand(batch["keys"][i].as_py(), np.int64)
+                    facts[kind].append((keys, _expand(batch["figures"][i].as_py(), np.float64).reshape(-1, len(keys))))
 
     return score
 
