@@ -13,18 +13,19 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tidewater.llm.staging import stage
 from tidewater.llm.vocabularies import default_vocabulary
@@ -36,7 +37,10 @@ LONGEST = 16
 SPACING = 512
 BLOCK = 1 << 18
 MEMORY = 500_000
-GROUP = 512
+GROUP = 128
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Signs that end words and are no part of a contraction.
+SIGNS = ".,!?;:&%$#*|"
 BLOCKS = "part int, docs array<long>, sizes array<long>, start long, n long, bits binary, offsets binary"
 
 
@@ -128,14 +132,23 @@ class Code:
 
 class WordEncoder:
     """Token ids by the tokenizers library, which sees each distinct word once while it is
-    remembered. Right for tokenizers that drop white space, so words do not affect each other."""
+    remembered.
+
+    That is right for tokenizers that lower-case, drop white space and part letters from other
+    signs: then words do not affect each other. Other tokenizers get every text whole."""
 
     def __init__(self, file_text: str):
         self.file_text = file_text
         self.known: dict[str, bytes] = {}
+        self.letters: dict[str, bytes] = {}
+        spec = json.loads(file_text)
+        steps = [s["type"] for s in (spec["normalizer"] or {}).get("normalizers", [])]
+        splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.by_word = steps == ["NFC", "Replace", "Lowercase"] and len(splits) == 2 and r"|[\p{L}]+|" in splits[0].get("pattern", {}).get("Regex", "")
+        self.special = [t["content"] for t in spec["added_tokens"]]
 
     def __getstate__(self) -> dict:
-        return {"file_text": self.file_text, "known": {}}
+        return {k: self.__dict__[k] for k in ("file_text", "by_word", "special")} | {"known": {}, "letters": {}}
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -146,23 +159,48 @@ class WordEncoder:
         return tokenizer
 
     @cached_property
-    def unusual(self) -> regex.Pattern:
-        """Texts to encode whole: with special tokens, or separators on which str.split()
-        and tokenizers disagree."""
-        return regex.compile("|".join(["[\x1c-\x1f]", *(regex.escape(t["content"]) for t in json.loads(self.file_text)["added_tokens"])]))
+    def merger(self) -> Tokenizer:
+        """The tokenizer without the steps that leave a lower-case word of letters as it is."""
+        tokenizer = Tokenizer.from_str(self.file_text)
+        tokenizer.normalizer = normalizers.Sequence([])
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        return tokenizer
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _unusual(self, text: str) -> bool:
+        """True for texts to encode whole: with special tokens, or separators on which
+        str.split() and tokenizers disagree."""
+        return any(sign in text for sign in self.special) or any(sign in text for sign in SEPARATORS)
+
+    @staticmethod
+    def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember new words. Signs behind a word are encoded apart from it."""
+        letters, known = self.letters, self.known
+        heads = [w.rstrip(SIGNS) for w in words]
+        new = [h for h in set(heads).difference(letters) if h.isalpha()]
+        letters.update(zip(new, self._ids(self.merger, new), strict=True))
+        found = list(map(letters.get, heads))
+        whole = list({w if i is None else w[len(h) :] for w, h, i in zip(words, heads, found, strict=True)}.difference(known, ("",)))
+        known.update(zip(whole, self._ids(self.tokenizer, whole), strict=True))
+        known.update((w, i if len(w) == len(h) else i + known[w[len(h) :]]) for w, h, i in zip(words, heads, found, strict=True) if i is not None)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), GROUP):
-            words = [None if self.unusual.search(t) else t.split() for t in texts[at : at + GROUP]]
-            if len(self.known) > MEMORY:
-                self.known.clear()
-            new = list({w for ws in words if ws for w in ws if w not in self.known})
-            self.known.update(zip(new, self._encoded(new), strict=True))
-            for text, ws in zip(texts[at : at + GROUP], words, strict=True):
-                yield self._encoded([text])[0] if ws is None else b"".join(map(self.known.__getitem__, ws))
+            group = texts[at : at + GROUP]
+            for memory in (self.known, self.letters):
+                if len(memory) > MEMORY:
+                    memory.clear()
+            words: list[list[str]] = []
+            found: list[list[bytes | None]] = []
+            for text in group:
+                plain = self.by_word and not self._unusual(text)
+                words.append(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().split() if plain else [])
+                found.append(list(map(self.known.get, words[-1])) if plain else self._ids(self.tokenizer, [text]))
+            self._learn(list({w for ws, ids in zip(words, found, strict=True) if None in ids for w, i in zip(ws, ids, strict=True) if i is None}))
+            for ws, ids in zip(words, found, strict=True):
+                yield b"".join([self.known[w] if i is None else i for w, i in zip(ws, ids, strict=True)] if None in ids else ids)
 
 
 def _pack(ids: np.ndarray) -> bytes:
