@@ -235,3 +235,48 @@ r AS (SELECT *, sum(chg) OVER (PARTITION BY customer_id, window_start ORDER BY t
                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS changes FROM g)
 SELECT txn_id, customer_id, window_start, ts, city, CAST(changes AS INTEGER) AS changes FROM r WHERE changes >= 2
 """
+
+
+def fraud_case_file(txns: DataFrame, flagged: DataFrame, lost: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per customer with alerts: how many under each rule, and the number and value
+    of the payments that raised one or lie in a window with too many payments."""
+    watch = watchlist_alerts(txns, flagged, lost).select("customer_id", "txn_id", "amount", "rule")
+    windows = velocity_alerts(txns).select("customer_id", "window_start")
+    payments = transactions(txns, "ts", "customer_id", "amount").withColumn("window_start", F.window("ts", FRAUD_WINDOW).start)
+    fast = payments.join(windows, ["customer_id", "window_start"], "left_semi").select("customer_id", "txn_id", "amount", F.lit("in_window").alias("rule"))
+    changes = city_change_alerts(txns).select("customer_id", "txn_id")
+    moved = payments.join(changes, ["customer_id", "txn_id"], "left_semi").select("customer_id", "txn_id", "amount", F.lit("city_change").alias("rule"))
+    suspects = watch.unionByName(fast).unionByName(moved).groupBy("customer_id", "txn_id").agg(
+        F.first("amount").alias("amount"), *[F.max((F.col("rule") == r).cast("long")).alias(r) for r in ("flagged_customer", "lost_card", "city_change")]
+    )
+    cases = suspects.groupBy("customer_id").agg(
+        F.sum("flagged_customer").alias("flagged_txns"), F.sum("lost_card").alias("lost_card_txns"), F.sum("city_change").alias("city_change_txns"),
+        F.count(F.lit(1)).alias("suspect_txns"), F.sum("amount").cast("long").alias("suspect_amount"),
+    )
+    counts = windows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("velocity_windows"))
+    names = customers.groupBy(F.col("cust_id").alias("customer_id")).agg(F.max_by("cust_name", "modified_at").alias("cust_name"))
+    return cases.join(counts, "customer_id", "left").join(names, "customer_id", "left").select(
+        "customer_id", "cust_name", "flagged_txns", "lost_card_txns", F.coalesce("velocity_windows", F.lit(0)).cast("long").alias("velocity_windows"),
+        "city_change_txns", "suspect_txns", "suspect_amount",
+    )
+
+
+def card_fraud_case_file(spark: SparkSession, table_dir: str) -> DataFrame:
+    return fraud_case_file(*(load(spark, table_dir, t) for t in ("card_txns", "flagged_customers", "lost_cards", "customer_master")))
+
+
+#: Fraud cases per customer, from the alerts of the single rules.
+CARD_FRAUD_CASE_FILE_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM card_txns),
+w AS ({CARD_FRAUD_WATCHLISTS_SQL}), v AS ({CARD_FRAUD_VELOCITY_SQL}), c AS ({CARD_FRAUD_CITY_CHANGES_SQL}),
+s AS (SELECT customer_id, txn_id FROM w UNION SELECT customer_id, txn_id FROM c
+      UNION SELECT t.customer_id, t.txn_id FROM t JOIN v ON t.customer_id = v.customer_id AND t.ts >= v.window_start AND t.ts < v.window_end),
+n AS (SELECT cust_id, arg_max(cust_name, modified_at) AS cust_name FROM customer_master GROUP BY cust_id)
+SELECT s.customer_id, any_value(n.cust_name) AS cust_name,
+       (SELECT count(*) FROM w WHERE w.customer_id = s.customer_id AND rule = 'flagged_customer') AS flagged_txns,
+       (SELECT count(*) FROM w WHERE w.customer_id = s.customer_id AND rule = 'lost_card') AS lost_card_txns,
+       (SELECT count(*) FROM v WHERE v.customer_id = s.customer_id) AS velocity_windows,
+       (SELECT count(*) FROM c WHERE c.customer_id = s.customer_id) AS city_change_txns,
+       count(*) AS suspect_txns, CAST(sum(t.amount) AS BIGINT) AS suspect_amount
+FROM s JOIN t ON s.txn_id = t.txn_id LEFT JOIN n ON n.cust_id = s.customer_id GROUP BY s.customer_id
+"""

@@ -171,11 +171,57 @@ def sales_summary(items: DataFrame, sales: DataFrame, reviews: DataFrame | None
 
 
 def book_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Sales summary with parts as the titles sold and lineitem as their sales. The
-    tables carry no review ratings, so ``mean_rating`` is null throughout."""
-    return sales_summary(load(spark, table_dir, "part"), load(spark, table_dir, "lineitem"))
+    """Sales summary with parts as the titles sold and lineitem as their sales."""
+    return sales_summary(load(spark, table_dir, "part"), load(spark, table_dir, "lineitem"), load(spark, table_dir, "reviews"))
 
 
+#: Whether an order counts as fulfilled; urgent ones must be finished.
+ORDER_PASSES = """
+CREATE OR REPLACE TEMPORARY FUNCTION order_passes(status STRING, priority STRING) RETURNS BOOLEAN
+RETURN CASE WHEN status IS NULL OR priority IS NULL THEN NULL
+            WHEN priority = '1-URGENT' THEN status = 'F' ELSE status IN ('F', 'P') END
+"""
+
+
+def order_fulfilment_check(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every order with the result of the rule, which SQL can call by name."""
+    spark.sql(ORDER_PASSES)
+    orders = load(spark, table_dir, "orders")
+    return orders.selectExpr("o_orderkey", "o_orderpriority", "o_orderstatus", "order_passes(o_orderstatus, o_orderpriority) AS passed")
+
+
+ORDER_FULFILMENT_CHECK_SQL = """
+SELECT o_orderkey, o_orderpriority, o_orderstatus,
+       CASE WHEN o_orderstatus IS NULL OR o_orderpriority IS NULL THEN NULL
+            ELSE o_orderstatus = 'F' OR (o_orderstatus = 'P' AND o_orderpriority <> '1-URGENT') END AS passed
+FROM orders
+"""
+
+
+def customer_product_purchases(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Purchases of each customer per product name. Lines are first added up per order and
+    part, so the joins carry one row for each."""
+    lines = load(spark, table_dir, "lineitem").groupBy("l_orderkey", "l_partkey").agg(
+        F.count(F.lit(1)).alias("n"), F.max("l_extendedprice").alias("most"), F.sum("l_extendedprice").alias("spent")
+    )
+    orders = load(spark, table_dir, "orders").select("o_orderkey", "o_custkey")
+    customers, parts = load(spark, table_dir, "customer").select("c_custkey", "c_name"), load(spark, table_dir, "part").select("p_partkey", "p_name")
+    bought = (
+        lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        .join(parts, F.col("l_partkey") == F.col("p_partkey"))
+        .join(customers, F.col("o_custkey") == F.col("c_custkey"))
+    )
+    return bought.groupBy("c_custkey", "c_name", "p_name").agg(
+        F.sum("n").alias("number_of_purchases"), F.max("most").alias("most_exp_purchase"), F.sum("spent").alias("total_spent")
+    )
+
+
+CUSTOMER_PRODUCT_PURCHASES_SQL = """
+SELECT c_custkey, c_name, p_name, count(*) AS number_of_purchases, max(l_extendedprice) AS most_exp_purchase, sum(l_extendedprice) AS total_spent
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey JOIN part ON l_partkey = p_partkey
+GROUP BY c_custkey, c_name, p_name
+"""
+
 #: Right join of urgent orders to customers, in SQL.
 CUSTOMER_ORDERS_RIGHT_JOIN_SQL = """
 SELECT o.o_orderkey, o.o_custkey, c.c_name FROM customer c
@@ -245,8 +291,9 @@ SELECT * FROM m UNION ALL SELECT p_partkey, NULL FROM part WHERE p_partkey NOT I
 
 #: Sales count and value per part, null where a part has no sales, in SQL.
 BOOK_SUMMARY_SQL = """
-SELECT p.p_partkey, p.p_name, s.sales, s.sales_value, CAST(NULL AS DOUBLE) AS mean_rating
+SELECT p.p_partkey, p.p_name, s.sales, s.sales_value, r.mean_rating
 FROM part p
+LEFT JOIN (SELECT p_partkey, avg(rating) AS mean_rating FROM reviews GROUP BY p_partkey) r ON p.p_partkey = r.p_partkey
 LEFT JOIN (SELECT l_partkey, count(*) AS sales, sum(l_extendedprice) AS sales_value
            FROM lineitem GROUP BY l_partkey) s ON p.p_partkey = s.l_partkey
 """

@@ -85,16 +85,14 @@ def course_ratings_als(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def recommend(ratings: DataFrame, n: int = 5) -> DataFrame:
-    """Top-n courses per user from a factorisation of all (mean-centred) ratings; a user
-    is offered at most as many courses as they rated. The score is the predicted rating."""
+    """Top-n courses per user from a factorisation of all (mean-centred) ratings; every user
+    gets ``n``, or all rated courses if there are fewer. The score is the predicted rating."""
     data, users, items = indexed_ratings(ratings)
     mean = data.agg(F.avg("rating")).first()[0]
     centred = data.withColumn("_c", F.col("rating") - F.lit(mean)).cache()
     model = _als("_c").fit(centred)
     centred.unpersist()
-    per_user = centred.groupBy("u").agg(F.count(F.lit(1)).alias("_rated"))
-    recs = model.recommendForAllUsers(n).select("u", F.posexplode("recommendations").alias("pos", "rec"))
-    ranked = recs.join(per_user, "u").where(F.col("pos") < F.col("_rated"))
+    ranked = model.recommendForAllUsers(n).select("u", F.posexplode("recommendations").alias("pos", "rec"))
     return ranked.join(users, "u").join(items, ranked["rec.i"] == items["i"]).select(
         "user_id",
         (F.col("pos") + 1).cast("int").alias("rank"),

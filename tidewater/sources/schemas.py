@@ -35,6 +35,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "post_json": _struct(("post_id", _L), ("body", _S)),
     "access_lines": _struct(("source_file", _S), ("line_no", _L), ("line", _S), ("retry_count", _I)),
     "activity_log": _struct(("log_id", _L), ("logged_at", _S), ("level", _S), ("user_email", _S), ("activity", _S)),
+    "reviews": _struct(("p_partkey", _L), ("rating", _I)),
     # order-processing star schema
     "region": _struct(("r_regionkey", _I), ("r_name", _S)),
     "nation": _struct(("n_nationkey", _I), ("n_name", _S), ("n_regionkey", _I)),

@@ -21,6 +21,7 @@ from tidewater.functions.access_log import parse_access_lines
 from tidewater.functions.posts import decode_posts
 from tidewater.plans.courses import watch_seconds_per_minute, with_titles
 from tidewater.plans.posts import token_counts
+from tidewater.plans.cards import FRAUD_WINDOW
 from tidewater.plans.trades import event_time
 from tidewater.sources.store import SnapshotStore, newest_per_key
 from tidewater.streaming import stateful
@@ -106,24 +107,28 @@ def start_watch_minutes(views: DataFrame, chapters: DataFrame, titles: DataFrame
     return _trigger(writer, trigger).start()
 
 
-def start_trending(views: DataFrame, chapters: DataFrame, sink: str, checkpoint: str, k: int = 50,
-                   lateness: str = "3 days", trigger: Trigger | None = None) -> StreamingQuery:
-    """Publish each minute's top-k courses by watching seconds once the minute is
-    complete, i.e. once the watermark (newest view time minus ``lateness``) has passed
-    it, so late views still count in their own minute. The window state holds only the
-    minutes that can still change; each published minute is ranked in its batch."""
-    from tidewater.plans.courses import top_courses_per_minute
-
-    per_minute = watch_seconds_per_minute(views.withWatermark("viewed_at", lateness), chapters)
+def start_trending(views: DataFrame, chapters: DataFrame, updates_path: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+    """Log every change of a course's watching seconds in a minute, however late the views
+    are. Each batch appends only the totals it changed, under its own ``batch_id``
+    partition; ``current_trending`` ranks the newest totals."""
+    per_minute = watch_seconds_per_minute(views, chapters)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_courses_per_minute(batch, k).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        ranked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink)
+        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(updates_path)
 
-    writer = per_minute.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = per_minute.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, trigger).start()
 
 
+def current_trending(spark: SparkSession, updates_path: str, k: int = 50) -> DataFrame:
+    """The trending board as it stands: each minute's top-k courses by watching seconds."""
+    from tidewater.plans.courses import top_courses_per_minute
+
+    newest = newest_per_key(spark.read.parquet(updates_path), ["window_start", "course_id"], "batch_id")
+    return top_courses_per_minute(newest, k)
+
+
 # ---- application log -------------------------------------------------------------
 def start_level_batch_counts(activity: DataFrame, sink: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
     """Counts per level (as stored) within each micro-batch, no state carried. Each batch
@@ -191,13 +196,10 @@ def start_log_ingest(lines: DataFrame, store_path: str, checkpoint: str, trigger
 
 
 # ---- card payments ----------------------------------------------------------------
-DEDUP_DELAY = "1 hour"
-
-
-def unique_stream_txns(txns: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop re-sent copies of a transaction (copies carry the same ts) that arrive within
-    ``delay`` of the newest event time; dedup state is evicted behind the watermark."""
-    return txns.withWatermark("ts", delay).dropDuplicates(["txn_id", "ts"])
+def unique_stream_txns(txns: DataFrame) -> DataFrame:
+    """Drop re-sent copies of a transaction, however late they come. The ids seen stay in
+    the state, which grows with the feed: keep it in the RocksDB state store."""
+    return txns.dropDuplicates(["txn_id"])
 
 
 def start_daily_mean(txns: DataFrame, store: SnapshotStore, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
@@ -219,52 +221,62 @@ def start_city_counts(txns: DataFrame, flagged: DataFrame, store: SnapshotStore,
 
 
 ALERT_COLUMNS = ["rule", "customer_id", "txn_id", "window_start", "n_txns"]
+#: Marks a window that was judged again, so that its earlier alerts no longer count.
+JUDGED = "judged"
 
 
-def closed_fraud_windows(txns: DataFrame, window_seconds: int = 10, lateness: str = "10 minutes") -> DataFrame:
-    """The payments of each (customer, window), emitted once the watermark — newest
-    event time minus ``lateness`` — has passed the window's end, so late payments are
-    still in their window. A native streaming aggregation: the state holds only windows
-    that can still receive rows."""
-    cols = ["txn_id", "ts", "city", "customer_id", "account", "card", "amount"]
-    return (
-        txns.withWatermark("ts", lateness)
-        .groupBy("customer_id", F.window("ts", f"{window_seconds} seconds").alias("w"))
-        .agg(F.collect_list(F.struct(*cols)).alias("rows"))
-    )
-
-
-def fraud_rules(window_rows: DataFrame, flagged: DataFrame, lost: DataFrame) -> DataFrame:
-    """All four rules over closed windows (a batch DataFrame of ``rows`` arrays), using
-    exactly the batch rule functions; watch lists are the snapshots current now."""
+def fraud_rules(payments: DataFrame, in_windows: DataFrame, flagged: DataFrame, lost: DataFrame) -> DataFrame:
+    """All four rules, using exactly the batch rule functions: the watch lists over new
+    ``payments``, the window rules over all payments of the windows these touch."""
     from tidewater.plans.cards import city_change_alerts, velocity_alerts, watchlist_alerts
 
-    payments = window_rows.select(F.inline("rows"))
     watch = watchlist_alerts(payments, flagged, lost).select(
         "rule", "customer_id", "txn_id", F.lit(None).cast("timestamp").alias("window_start"), F.lit(None).cast("long").alias("n_txns")
     )
-    velocity = velocity_alerts(payments).select(
+    velocity = velocity_alerts(in_windows).select(
         F.lit("velocity").alias("rule"), "customer_id", F.lit(None).cast("string").alias("txn_id"), "window_start", "n_txns"
     )
-    city = city_change_alerts(payments).select(
+    city = city_change_alerts(in_windows).select(
         F.lit("city_change").alias("rule"), "customer_id", "txn_id", "window_start", F.lit(None).cast("long").alias("n_txns")
     )
     return watch.unionByName(velocity).unionByName(city)
 
 
-def start_fraud_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame, alerts_path: str, checkpoint: str,
-                       trigger: Trigger | None = None, lateness: str = "10 minutes") -> StreamingQuery:
-    """Continuous fraud alerting into a Parquet alert table. Each batch's alerts go to
-    its own ``batch_id`` partition with dynamic overwrite, so a replayed batch (after a
-    failure) replaces rather than repeats its alerts."""
+def start_fraud_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame, alerts_path: str, payments_path: str, checkpoint: str,
+                       trigger: Trigger | None = None) -> StreamingQuery:
+    """Continuous fraud alerting without a lateness limit.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        alerts = fraud_rules(batch, flagged, lost).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(alerts_path)
+    Payments are kept in a table partitioned by day. Each batch judges again just the
+    (customer, window) pairs it touches, reading only their days. Payments and alerts of a
+    batch have their own ``batch_id`` partition, so a replayed batch replaces rather than
+    repeats them; ``current_fraud_alerts`` reads the alerts that stand."""
 
-    windows = closed_fraud_windows(txns, lateness=lateness)
-    writer = windows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, trigger).start()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        options = {"partitionOverwriteMode": "dynamic"}
+        window_start = F.window("ts", FRAUD_WINDOW).start
+        dated = batch.withColumn("day", F.to_date("ts")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        dated.write.mode("overwrite").options(**options).partitionBy("day", "batch_id").parquet(payments_path)
+        kept = spark.read.schema(dated.schema).parquet(payments_path).where(F.col("batch_id") <= batch_id)
+        new = kept.where(F.col("batch_id") == batch_id).drop("day", "batch_id")
+        days = [r[0] for r in dated.select("day").distinct().collect()]
+        touched = new.select("customer_id", window_start.alias("window_start")).distinct()
+        in_windows = kept.where(F.col("day").isin(days)).withColumn("window_start", window_start).join(touched, ["customer_id", "window_start"], "left_semi")
+        judged = touched.select(F.lit(JUDGED).alias("rule"), "customer_id", F.lit(None).cast("string").alias("txn_id"), "window_start", F.lit(None).cast("long").alias("n_txns"))
+        alerts = fraud_rules(new, in_windows.select(*new.columns), flagged, lost).unionByName(judged)
+        alerts.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").options(**options).partitionBy("batch_id").parquet(alerts_path)
+
+    return _trigger(txns.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger).start()
+
+
+def current_fraud_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """Alerts that stand: each window's from the last batch that judged it, and each
+    watch-listed payment once."""
+    rows = spark.read.parquet(alerts_path)
+    watch = rows.where("window_start IS NULL").select(*ALERT_COLUMNS).distinct()
+    keys = ["customer_id", "window_start", "batch_id"]
+    last = rows.where("window_start IS NOT NULL").groupBy(*keys[:2]).agg(F.max("batch_id").alias("batch_id"))
+    return watch.unionByName(rows.where(F.col("rule") != JUDGED).join(last, keys).select(*ALERT_COLUMNS))
 
 
 CARD_LINE_SCHEMA = "txn_id string, ts timestamp, city string, customer_id string, account string, card string, amount int"
@@ -331,6 +343,24 @@ def current_token_counts(spark: SparkSession, updates_path: str) -> DataFrame:
     return newest_per_key(updates, ["token"], "batch_id").select("token", "n")
 
 
+def start_topic_counts(posts: DataFrame, store: SnapshotStore, invalid_path: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+    """Keep the counts of climate posts per device and hour up to date. Bodies that are not
+    valid JSON are first set aside in ``invalid_path``, one row each."""
+    from tidewater.plans.posts import invalid_bodies, topic_counts
+
+    unique = posts.dropDuplicates(["post_id"])
+    drain(start_append(invalid_bodies(unique), invalid_path, f"{checkpoint}-invalid", trigger))
+    writer = topic_counts(unique).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    return _trigger(writer.foreachBatch(snapshot_sink(store)), trigger).start()
+
+
+def start_parity_split(ticks: DataFrame, path: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+    """Append each arriving tick to the folder of its route: even, odd or invalid volume."""
+    from tidewater.plans.trades import parity_routes
+
+    return start_append(parity_routes(ticks), path, checkpoint, trigger, partition_by=["route"])
+
+
 # ---- market ticks ------------------------------------------------------------------
 def _by_symbol(ticks: DataFrame, fn, out_schema: str, state_schema: str) -> DataFrame:
     cols = ticks.select("symbol", "tick_id", "price", "volume")
@@ -363,21 +393,24 @@ def start_append(df: DataFrame, path: str, checkpoint: str, trigger: Trigger | N
 
 def late_tick_sessions(ticks: DataFrame, gap: str = "10 seconds", lateness: str = "3500 milliseconds") -> DataFrame:
     """Per-symbol activity sessions over event time, closed by a watermark of newest event
-    time minus ``lateness``; ticks arriving for a session that has already closed are
-    dropped (counted in the query's ``numRowsDroppedByWatermark``). Copies of a tick
-    (same tick_id, hence the same event time) count once; the de-duplication state is
-    bounded by the same watermark."""
+    time minus ``lateness``; only ticks arriving for a session that has already closed are
+    dropped (counted in the query's ``numRowsDroppedByWatermark``). Copies of a tick count
+    once: an open session keeps the set of its ticks."""
     timed = ticks.withColumn("event_time", event_time()).where(F.col("event_time").isNotNull() & F.col("volume").isNotNull())
-    unique = timed.withWatermark("event_time", lateness).dropDuplicates(["tick_id", "event_time"])
-    sessions = unique.groupBy("symbol", F.session_window("event_time", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("n_ticks"), F.sum("volume").cast("long").alias("total_volume")
+    sessions = timed.withWatermark("event_time", lateness).groupBy("symbol", F.session_window("event_time", gap).alias("s")).agg(
+        F.collect_set(F.struct("tick_id", "volume")).alias("ticks")
+    )
+    volume = F.aggregate("ticks", F.lit(0).cast("long"), lambda total, t: total + t["volume"])
+    return sessions.select(
+        "symbol", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+        F.size("ticks").cast("long").alias("n_ticks"), volume.alias("total_volume"),
     )
-    return sessions.select("symbol", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "n_ticks", "total_volume")
 
 
 def arrival_windows(ticks: DataFrame, kind: str, arrival: str = "arrival") -> DataFrame:
     """Volume sums and counts per symbol over windows of the arrival (processing) time
-    column: ``tumbling`` 2 s, ``sliding`` 2 s every 1 s, or ``session`` with a 1 s gap."""
+    column: ``tumbling`` 2 s, ``sliding`` 2 s every 1 s, or ``session`` with a 1 s gap.
+    Works on a stream and on a table of ticks stamped when they arrived."""
     spec = {
         "tumbling": F.window(arrival, "2 seconds"),
         "sliding": F.window(arrival, "2 seconds", "1 second"),
