@@ -69,7 +69,7 @@ def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, c
         score = np.zeros(len(left), kind)
         for step, at in enumerate(range(0, len(columns), STEP)):
             part = columns[at : at + STEP]
-            score = score + queries[at : at + STEP, i] @ (part[:, left] if len(left) < len(ids) - 1 else np.delete(part, np.flatnonzero(ids == query_id), axis=1))
+            score = score + queries[at : at + STEP, i] @ (part[:, left] if len(left) < len(ids) else part)
             if len(left) > k:
                 slack = query_rest[step, i] * rest[step, left]
                 certain = np.partition(score - slack, len(left) - k)[len(left) - k]
