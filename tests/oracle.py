@@ -14,6 +14,7 @@ TABLES = [
     "chapter_views", "chapters", "course_titles", "subscribers", "card_txns", "flagged_customers",
     "lost_cards", "customer_master", "trade_ticks", "post_json", "access_lines", "activity_log",
     "region", "nation", "customer", "supplier", "part", "orders", "lineitem", "documents", "embeddings",
+    "reviews",
 ]
 
 
