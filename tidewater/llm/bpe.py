@@ -28,7 +28,7 @@ from tidewater.llm.vocabularies import default_vocabulary
 from tidewater.sources.tables import load
 
 BLOCK = 1 << 16
-MEMORY = 400_000
+MEMORY = 250_000
 NONE = 1 << 62
 #: White space by str.split() that the Unicode property White_Space lacks.
 SEPARATORS = regex.compile("[\x1c-\x1f]")

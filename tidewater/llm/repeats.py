@@ -31,6 +31,8 @@ LENGTH = 100
 ANCHOR = 32
 SPREAD = LENGTH - ANCHOR + 1
 PART = 1 << 19
+#: Documents whose stretches are in memory at once.
+GROUP = 2_000
 A, B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 #: What is known of a row: to be sorted, to be compared window by window, or repeated.
 OPEN, SHARED, SINGLE, REPEATED = 0, 1, 2, 3
@@ -154,7 +156,9 @@ def _bytes(column: pa.Array) -> list[bytes]:
 
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_pydict(_settled(stretches(batch["doc"].to_pylist(), _bytes(batch["text"]))))
+        for at in range(0, len(batch), GROUP):
+            part = batch.slice(at, GROUP)
+            yield pa.RecordBatch.from_pydict(_settled(stretches(part["doc"].to_pylist(), _bytes(part["text"]))))
 
 
 def _sorted_states(rows: DataFrame) -> DataFrame:
