@@ -111,23 +111,21 @@ class BytePairs:
         return most
 
     def _merge(self, ids: list[int]) -> list[int]:
-        """Apply the merges to a window: the earliest in the list first, from left to right."""
+        """Apply the merges to a window, in place: the earliest in the list first, from left to
+        right. Only the pairs beside a merge are looked up again."""
         get = self.pairs.get
-        while len(ids) > 1:
-            found = [get(a << 20 | b, NONE) for a, b in zip(ids, ids[1:], strict=False)]
+        found = [get(a << 20 | b, NONE) for a, b in zip(ids, ids[1:], strict=False)]
+        while found:
             best = min(found)
             if best == NONE:
                 break
-            new, i = best & 0xFFFFF, found.index(best)
-            out = ids[:i]
-            while i < len(ids):
-                if i < len(found) and found[i] == best:
-                    out.append(new)
-                    i += 2
-                else:
-                    out.append(ids[i])
-                    i += 1
-            ids = out
+            i, new = found.index(best), best & 0xFFFFF
+            ids[i] = new
+            del ids[i + 1], found[i]
+            if i:
+                found[i - 1] = get(ids[i - 1] << 20 | new, NONE)
+            if i < len(found):
+                found[i] = get(new << 20 | ids[i + 1], NONE)
         return ids
 
     @cached_property
@@ -252,16 +250,26 @@ def token_text(ids: Column, pairs: BytePairs) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column, pairs: BytePairs) -> Column:
+    """Struct of a text's packed ``ids`` and the ``text`` that these decode to."""
+
+    @arrow_udf("struct<ids: binary, text: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = [list(pairs.encode(t.as_py() or "")) for t in texts]
+        decoded = pa.array(["".join(pairs.decode(blocks)) for blocks in ids], pa.string())
+        return pa.StructArray.from_arrays([pa.array(map(b"".join, ids), pa.binary()), decoded], ["ids", "text"])
+
+    return both(text)
+
+
 def document_round_trip(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document, decode the ids again, and report both as digests."""
     pairs = read_vocabulary(vocabulary or default_vocabulary())
-    ids = load(spark, tables, "documents").select("doc_id", token_ids(F.col("text"), pairs).alias("ids"))
-    both = ids.select("doc_id", "ids", token_text(F.col("ids"), pairs).alias("decoded"))
-    return both.select(
+    return load(spark, tables, "documents").select("doc_id", round_trip(F.col("text"), pairs).alias("r")).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("r.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("r.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("r.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
