@@ -80,11 +80,10 @@ def test_als_holdout_beats_mean(spark, sf001):
 def test_recommendations_ranked(spark, sf001):
     ratings = course_ratings(load(spark, sf001, "chapter_views"), load(spark, sf001, "chapters"))
     recs = recommendations.recommend(ratings, 5).toPandas()
-    users, courses = ratings.select("user_id").distinct().count(), ratings.select("course_id").distinct().count()
-    assert recs.user_id.nunique() == users
+    users, courses = {r[0] for r in ratings.select("user_id").distinct().collect()}, ratings.select("course_id").distinct().count()
     for _, g in recs.groupby("user_id"):
         g = g.sort_values("rank")
         assert list(g["rank"]) == list(range(1, len(g) + 1))
         assert len(g) == min(5, courses) and g.course_id.is_unique
         assert (np.diff(g.score.to_numpy()) <= 1e-9).all()
-    assert set(recs.user_id) == set(rated.index)
+    assert set(recs.user_id) == users
