@@ -17,7 +17,7 @@ import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ SPACING = 512
 BLOCK = 1 << 18
 MEMORY = 500_000
 GROUP = 128
+RUN = 50
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: Signs that end words and are no part of a contraction.
 SIGNS = ".,!?;:&%$#*|"
@@ -146,9 +147,11 @@ class WordEncoder:
         splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
         self.by_word = steps == ["NFC", "Replace", "Lowercase"] and len(splits) == 2 and r"|[\p{L}]+|" in splits[0].get("pattern", {}).get("Regex", "")
         self.special = [t["content"] for t in spec["added_tokens"]]
-
-    def __getstate__(self) -> dict:
-        return {k: self.__dict__[k] for k in ("file_text", "by_word", "special")} | {"known": {}, "letters": {}}
+        suffix = spec["model"].get("end_of_word_suffix")
+        self.by_word &= bool(suffix)
+        self.ends = np.zeros(max(spec["model"]["vocab"].values()) + 1, bool) if self.by_word else None
+        if self.by_word:
+            self.ends[[i for token, i in spec["model"]["vocab"].items() if token.endswith(suffix)]] = True
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -160,10 +163,10 @@ class WordEncoder:
 
     @cached_property
     def merger(self) -> Tokenizer:
-        """The tokenizer without the steps that leave a lower-case word of letters as it is."""
+        """The tokenizer without the steps that leave lower-case words of letters as they are."""
         tokenizer = Tokenizer.from_str(self.file_text)
         tokenizer.normalizer = normalizers.Sequence([])
-        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         return tokenizer
 
     def _unusual(self, text: str) -> bool:
@@ -175,12 +178,20 @@ class WordEncoder:
     def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _merged(self, words: list[str]) -> list[bytes]:
+        """Ids of lower-case words of letters. RUN words go as one text, which costs less than a
+        call for each; the tokens that end words part their ids again."""
+        runs = [" ".join(words[at : at + RUN]) for at in range(0, len(words), RUN)]
+        data = b"".join(self._ids(self.merger, runs))
+        cuts = (4 * np.flatnonzero(self.ends[np.frombuffer(data, "<u4")]) + 4).tolist()
+        return [data[start:end] for start, end in zip([0, *cuts], cuts)]
+
     def _learn(self, words: list[str]) -> None:
         """Remember new words. Signs behind a word are encoded apart from it."""
         letters, known = self.letters, self.known
         heads = [w.rstrip(SIGNS) for w in words]
         new = [h for h in set(heads).difference(letters) if h.isalpha()]
-        letters.update(zip(new, self._ids(self.merger, new), strict=True))
+        letters.update(zip(new, self._merged(new), strict=True))
         found = list(map(letters.get, heads))
         whole = list({w if i is None else w[len(h) :] for w, h, i in zip(words, heads, found, strict=True)}.difference(known, ("",)))
         known.update(zip(whole, self._ids(self.tokenizer, whole), strict=True))
@@ -198,9 +209,19 @@ class WordEncoder:
                 plain = self.by_word and not self._unusual(text)
                 words.append(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().split() if plain else [])
                 found.append(list(map(self.known.get, words[-1])) if plain else self._ids(self.tokenizer, [text]))
-            self._learn(list({w for ws, ids in zip(words, found, strict=True) if None in ids for w, i in zip(ws, ids, strict=True) if i is None}))
-            for ws, ids in zip(words, found, strict=True):
-                yield b"".join([self.known[w] if i is None else i for w, i in zip(ws, ids, strict=True)] if None in ids else ids)
+            gaps = [[at for at, i in enumerate(ids) if i is None] for ids in found]
+            self._learn(list({ws[at] for ws, empty in zip(words, gaps, strict=True) for at in empty}))
+            for ws, ids, empty in zip(words, found, gaps, strict=True):
+                for at in empty:
+                    ids[at] = self.known[ws[at]]
+                yield b"".join(ids)
+
+
+@lru_cache(1)
+def word_encoder(file_text: str) -> WordEncoder:
+    """One encoder per Python process: tasks that follow each other there share what it has
+    learnt."""
+    return WordEncoder(file_text)
 
 
 def _pack(ids: np.ndarray) -> bytes:
@@ -217,9 +238,9 @@ def _unpack(data: bytes) -> np.ndarray:
 
 def encoded(docs: DataFrame, tokenizer_text: str, end: int = END) -> DataFrame:
     """``doc`` and packed ``ids`` of each row of ``doc`` and ``text``, with the end id."""
-    encoder = WordEncoder(tokenizer_text)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer_text)
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
             packed = [_pack(np.append(np.frombuffer(ids, "<u4"), np.uint32(end))) for ids in encoder.encode(texts)]
