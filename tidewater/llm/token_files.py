@@ -21,7 +21,6 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -225,15 +224,13 @@ def word_encoder(file_text: str) -> WordEncoder:
 
 
 def _pack(ids: np.ndarray) -> bytes:
-    """Ids as compressed planes of bytes, low ones first, without empty planes."""
-    planes = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
-    used = max(1, (int(ids.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([used]) + zstandard.compress(planes[:, :used].T.tobytes(), 1)
+    """The width of an id, then the ids: two bytes each where that is enough."""
+    width = 2 if int(ids.max(initial=0)) < 1 << 16 else 4
+    return bytes([width]) + ids.astype(f"<u{width}").tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    return sum(plane.astype(np.uint32) << np.uint32(8 * i) for i, plane in enumerate(planes))
+    return np.frombuffer(data, f"<u{data[0]}", offset=1)
 
 
 def encoded(docs: DataFrame, tokenizer_text: str, end: int = END) -> DataFrame:
