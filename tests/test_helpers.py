@@ -1,9 +1,8 @@
-"""Helpers for ids, splits and broadcasts."""
+"""Helpers for ids, splits and sessions."""
 
 from pyspark.sql import functions as F
 
 from tidewater.ml.features import dense_index, hash_split
-from tidewater.operators.relational import broadcast_if_small, has_at_most
 
 
 def test_dense_index_is_dense_and_unique(spark):
@@ -21,15 +20,6 @@ def test_hash_split_is_stable_and_complete(spark):
     assert again.exceptAll(hold).count() == 0
 
 
-def test_broadcast_only_within_bound(spark):
-    small = spark.range(10)
-    assert has_at_most(small, 10) and not has_at_most(small, 9)
-    hinted = broadcast_if_small(small, 10)
-    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
-    plain = broadcast_if_small(small, 5)
-    assert "broadcast" not in plain._jdf.queryExecution().logical().toString().lower()
-
-
 def test_child_session_keeps_settings_and_own_views(spark):
     from tidewater.session import child_session
 

@@ -18,35 +18,33 @@ def _same(a, b):
 
 def test_reports_written_once(spark, sf001):
     root = fresh_dir(spark, "sink-test")
-    courses.write_course_engagement(spark, sf001, f"{root}/engagement")
-    assert _same(spark.read.parquet(f"{root}/engagement"), courses.course_engagement(spark, sf001))
-    with pytest.raises(AnalysisException):
-        courses.write_course_engagement(spark, sf001, f"{root}/engagement")
-    courses.write_course_views_dedup(spark, sf001, f"{root}/views")
-    assert _same(spark.read.parquet(f"{root}/views"), courses.course_views_dedup(spark, sf001))
-    trades.write_trade_window_report(spark, sf001, f"{root}/minutes")
-    assert spark.read.parquet(f"{root}/minutes").count() == trades.trade_window_report(spark, sf001).count()
+    for name, report in {"engagement": courses.course_engagement, "views": courses.course_views_dedup, "minutes": trades.trade_window_report}.items():
+        rows = report(spark, sf001, f"{root}/{name}")
+        assert rows.count() > 0 and _same(spark.read.parquet(f"{root}/{name}"), rows)
+        with pytest.raises(AnalysisException):
+            report(spark, sf001, f"{root}/{name}")
 
 
 def test_routes_to_own_folders(spark, sf001):
     root = fresh_dir(spark, "route-test")
-    routed = trades.trade_parity_split(spark, sf001)
-    trades.write_routes(routed, f"{root}/parity")
-    for route in ("even", "odd", "invalid"):
-        got = spark.read.parquet(f"{root}/parity/route={route}")
-        assert got.count() == routed.where(F.col("route") == route).count()
-    retry = logs.access_log_retry_route(spark, sf001)
-    logs.write_retry_routes(retry, f"{root}/retry", f"{root}/failed")
-    assert spark.read.parquet(f"{root}/retry").count() == retry.where("route = 'retry'").count()
-    assert spark.read.parquet(f"{root}/failed").count() == retry.where("route = 'failed'").count()
+    split = {"even": "volume % 2 = 0", "odd": "volume % 2 <> 0", "invalid": "volume IS NULL"}
+    trades.trade_parity_split(spark, sf001, f"{root}/parity")
+    ticks = load(spark, sf001, "trade_ticks")
+    for route, rule in split.items():
+        written = os.path.isdir(f"{root}/parity/route={route}") and spark.read.parquet(f"{root}/parity/route={route}").count()
+        assert written == ticks.where(rule).count()
+    routes = {r["route"]: r["count"] for r in logs.access_log_retry_route(spark, sf001, f"{root}/lines").groupBy("route").count().collect()}
+    assert routes and {d.removeprefix("route=") for d in os.listdir(f"{root}/lines") if "=" in d} == set(routes)
+    for route, n in routes.items():
+        assert spark.read.parquet(f"{root}/lines/route={route}").count() == n
 
 
 def test_json_table_and_rejects(spark, sf001):
     root = fresh_dir(spark, "json-table-test")
-    rows = posts.post_json_to_table(spark, sf001)
-    posts.write_json_table(rows, f"{root}/table", f"{root}/failed")
-    assert spark.read.parquet(f"{root}/table").count() == rows.where("accepted").count()
-    assert spark.read.parquet(f"{root}/failed").count() == rows.where("NOT accepted").count()
+    rows = posts.post_json_to_table(spark, sf001, root)
+    assert rows.count() == load(spark, sf001, "post_json").count()
+    assert spark.read.parquet(f"{root}/accepted=true").where("id IS NULL OR text IS NULL").count() == 0
+    assert spark.read.parquet(f"{root}/accepted=false").where("id IS NOT NULL").count() == 0
     bad = posts.invalid_bodies(load(spark, sf001, "post_json"))
     assert bad.count() > 0 and bad.where(F.col("body").startswith("{") & F.col("body").endswith("}")).count() < bad.count()
 

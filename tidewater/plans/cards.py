@@ -19,7 +19,6 @@ from tidewater.operators.aggregate import (
     upper_inclusive_bands,
     zscores,
 )
-from tidewater.operators.relational import broadcast_if_small
 from tidewater.sources.tables import load
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
@@ -114,8 +113,8 @@ def watchlist_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame) -> Da
     with a card reported lost (any status). The lists are de-duplicated, so repeated
     entries add nothing, and the semi joins run before the feed is de-duplicated, so
     only alerting rows are shuffled on txn_id. Works on batch and streaming feeds."""
-    flagged_ids = broadcast_if_small(flagged.select("customer_id").distinct())
-    lost_cards = broadcast_if_small(lost.select("card").distinct())
+    flagged_ids = flagged.select("customer_id").distinct()
+    lost_cards = lost.select("card").distinct()
     by_customer = txns.join(flagged_ids, "customer_id", "left_semi").withColumn("rule", F.lit("flagged_customer"))
     by_card = txns.join(lost_cards, "card", "left_semi").withColumn("rule", F.lit("lost_card"))
     return by_customer.unionByName(by_card).select(*ALERT_COLUMNS).distinct()

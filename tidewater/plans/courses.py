@@ -4,7 +4,7 @@ audiences and per-minute watching time.
 The viewing feed is the largest table and is skewed (one account holds a large share of
 all views). Every aggregation here is decomposable, so Spark combines map-side before
 each shuffle and the hot account never lands whole in one task. The chapter catalogue
-and course titles are fixed-size dimensions; they are broadcast after a size check.
+and course titles are fixed-size dimensions.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.relational import broadcast_if_small
+from tidewater.session import fresh_dir
+from tidewater.sources.files import stored
 from tidewater.sources.tables import load
 
 #: Every row of the viewing feed stands for this many seconds of watching.
@@ -21,7 +22,7 @@ SECONDS_PER_VIEW = 5
 
 def chapter_catalogue(chapters: DataFrame) -> DataFrame:
     """One row per chapter_id with its course (the catalogue repeats rows exactly)."""
-    return broadcast_if_small(chapters.select("chapter_id", "course_id").distinct())
+    return chapters.select("chapter_id", "course_id").distinct()
 
 
 def course_sizes(catalogue: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def course_engagement_scores(views: DataFrame, chapters: DataFrame, titles: Data
     scores = shares.groupBy("course_id").agg(
         F.sum(engagement_points(F.col("share"))).cast("long").alias("score")
     )
-    named = broadcast_if_small(titles.select("course_id", "title"))
+    named = titles.select("course_id", "title")
     return (
         scores.join(named, "course_id")
         .select("course_id", "title", "score")
@@ -74,19 +75,16 @@ def course_engagement_scores(views: DataFrame, chapters: DataFrame, titles: Data
     )
 
 
-def course_engagement(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Flagship report: engagement score of every titled course that has views."""
-    return course_engagement_scores(
+def course_engagement(spark: SparkSession, table_dir: str, out_path: str | None = None) -> DataFrame:
+    """Flagship report: engagement score of every titled course that has views, highest
+    first. The report is stored as a table at ``out_path``, by default a new folder below
+    the shared one."""
+    scores = course_engagement_scores(
         load(spark, table_dir, "chapter_views"),
         load(spark, table_dir, "chapters"),
         load(spark, table_dir, "course_titles"),
     )
-
-
-def write_course_engagement(spark: SparkSession, table_dir: str, out_path: str) -> None:
-    """Batch entry point: compute the ranked report and store it as a Parquet table at
-    ``out_path`` (a new path: existing output is never replaced)."""
-    course_engagement(spark, table_dir).write.parquet(out_path)
+    return stored(scores, out_path or fresh_dir(spark, "course-engagement")).orderBy(F.desc("score"), "course_id")
 
 
 def dedup_views(views: DataFrame, chapters: DataFrame) -> DataFrame:
@@ -98,12 +96,10 @@ def dedup_views(views: DataFrame, chapters: DataFrame) -> DataFrame:
     )
 
 
-def course_views_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
-    return dedup_views(load(spark, table_dir, "chapter_views"), load(spark, table_dir, "chapters"))
-
-
-def write_course_views_dedup(spark: SparkSession, table_dir: str, out_path: str) -> None:
-    course_views_dedup(spark, table_dir).write.parquet(out_path)
+def course_views_dedup(spark: SparkSession, table_dir: str, out_path: str | None = None) -> DataFrame:
+    """The cleaned viewing feed, stored as a table at ``out_path`` (by default a new folder)."""
+    views = dedup_views(load(spark, table_dir, "chapter_views"), load(spark, table_dir, "chapters"))
+    return stored(views, out_path or fresh_dir(spark, "course-views"))
 
 
 def catalogue_gaps(chapters: DataFrame, titles: DataFrame) -> DataFrame:
@@ -157,7 +153,7 @@ def watch_seconds_per_minute(views: DataFrame, chapters: DataFrame) -> DataFrame
 
 
 def with_titles(per_minute: DataFrame, titles: DataFrame) -> DataFrame:
-    named = broadcast_if_small(titles.select("course_id", "title"))
+    named = titles.select("course_id", "title")
     return per_minute.join(named, "course_id", "left").select(
         "window_start", "window_end", "course_id", "title", "seconds"
     )

@@ -2,7 +2,7 @@
 
 Texts are exploded into one row per token and counted with a decomposable aggregate, so
 frequent words are combined map-side before the shuffle; stop words are removed before
-counting, by a literal set for short lists and a broadcast anti join for long ones."""
+counting, by a literal set for a given list and an anti join for a table of them."""
 
 from __future__ import annotations
 
@@ -12,28 +12,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import ascii_letter_tokens, unicode_words
-from tidewater.operators.relational import broadcast_if_small
 from tidewater.sources.tables import load
 
 #: Default stop words of the keyword ranking.
 KEYWORD_STOP_WORDS = ["the", "a", "an", "and", "of", "to", "in", "is", "it", "that", "for", "on", "with", "as", "was", "this"]
 
-_INLINE_STOP_WORDS = 1000
-
 
 def drop_stop_words(tokens: DataFrame, col: str, stop_words: Sequence[str] | DataFrame | None) -> DataFrame:
     if stop_words is None:
         return tokens
     if isinstance(stop_words, DataFrame):
-        words = broadcast_if_small(stop_words.select(F.lower(F.col(stop_words.columns[0])).alias(col)).distinct())
+        words = stop_words.select(F.lower(F.col(stop_words.columns[0])).alias(col)).distinct()
         return tokens.join(words, col, "left_anti")
     lowered = sorted({w.lower() for w in stop_words})
-    if not lowered:
-        return tokens
-    if len(lowered) <= _INLINE_STOP_WORDS:
-        return tokens.where(~F.col(col).isin(lowered))
-    spark = tokens.sparkSession
-    return drop_stop_words(tokens, col, spark.createDataFrame([(w,) for w in lowered], "w string"))
+    return tokens.where(~F.col(col).isin(lowered)) if lowered else tokens
 
 
 def word_frequencies(

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.ordered import blocked_running, gap_sessions, percent_change, previous_in_key
+from tidewater.session import fresh_dir
+from tidewater.sources.files import stored
 from tidewater.sources.tables import load
 
 TICK_TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
@@ -56,12 +58,9 @@ def minute_report(ticks: DataFrame, size: str = "1 minute") -> DataFrame:
     )
 
 
-def trade_window_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    return minute_report(_ticks(spark, table_dir))
-
-
-def write_trade_window_report(spark: SparkSession, table_dir: str, out_path: str) -> None:
-    trade_window_report(spark, table_dir).write.parquet(out_path)
+def trade_window_report(spark: SparkSession, table_dir: str, out_path: str | None = None) -> DataFrame:
+    """The minute report, stored as a table at ``out_path`` (by default a new folder)."""
+    return stored(minute_report(_ticks(spark, table_dir)), out_path or fresh_dir(spark, "minute-report"))
 
 
 def report_lines(report: DataFrame) -> DataFrame:
@@ -98,8 +97,6 @@ def export_report(report: DataFrame, csv_dir: str, text_dir: str) -> str:
 def trade_report_export(spark: SparkSession, table_dir: str, out_root: str | None = None) -> DataFrame:
     """Export the minute report (below ``out_root``, by default a new folder below the
     shared checkpoint folder) and return the text lines as read back from the file."""
-    from tidewater.session import fresh_dir
-
     root = out_root or fresh_dir(spark, "trade-report")
     report = minute_report(_ticks(spark, table_dir)).cache()
     text_dir = export_report(report, f"{root}/csv", f"{root}/text")
@@ -177,6 +174,31 @@ def trade_volume_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
     return volume_sessions(_ticks(spark, table_dir, need_price=False))
 
 
+def volume_per_moment(ticks: DataFrame) -> DataFrame:
+    """Tick count and volume per symbol and event time. All windows add up from these, and a
+    late tick changes only its own row."""
+    return ticks.groupBy("symbol", "event_time").agg(F.count(F.lit(1)).alias("n_ticks"), F.sum("volume").cast("long").alias("total_volume"))
+
+
+def volume_windows(moments: DataFrame) -> DataFrame:
+    """Tumbling and sliding windows over all symbols, and sessions of each symbol, labelled by
+    ``window_kind``, from the rows of :func:`volume_per_moment`."""
+    sums = {name: F.sum(name).cast("long") for name in ("n_ticks", "total_volume")}
+    windows = {"tumbling": F.window("event_time", "5 seconds"), "sliding": F.window("event_time", "4 seconds", "2 seconds")}
+    sessions = gap_sessions(moments, ["symbol"], "event_time", 1.0, sums)
+    found = sessions.select(
+        F.lit("session").alias("window_kind"), "symbol", F.col("session_start").alias("window_start"),
+        (F.col("session_last") + F.expr("INTERVAL 1 SECOND")).alias("window_end"), *sums,
+    )
+    for kind, window in windows.items():
+        totals = moments.groupBy(window.alias("w")).agg(*[total.alias(name) for name, total in sums.items()])
+        found = found.unionByName(totals.select(
+            F.lit(kind).alias("window_kind"), F.lit(None).cast("string").alias("symbol"),
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *sums,
+        ))
+    return found
+
+
 def parity_routes(raw: DataFrame) -> DataFrame:
     """Every row to 'even', 'odd' (by the remainder's parity, so negatives work) or
     'invalid' (null volume)."""
@@ -184,13 +206,9 @@ def parity_routes(raw: DataFrame) -> DataFrame:
     return raw.select(route.alias("route"), "tick_id", "symbol", "volume")
 
 
-def trade_parity_split(spark: SparkSession, table_dir: str) -> DataFrame:
-    return parity_routes(load(spark, table_dir, "trade_ticks"))
-
-
-def write_routes(routed: DataFrame, root: str) -> None:
-    """Each route in its own folder ``root/route=<name>``."""
-    routed.write.mode("append").partitionBy("route").parquet(root)
+def trade_parity_split(spark: SparkSession, table_dir: str, out_path: str | None = None) -> DataFrame:
+    """Ticks written to the folder of their route, ``route=<name>``."""
+    return stored(parity_routes(load(spark, table_dir, "trade_ticks")), out_path or fresh_dir(spark, "parity-routes"), "route")
 
 
 def running_tick_stats(raw: DataFrame, block: int = 1 << 20) -> DataFrame:
@@ -334,6 +352,13 @@ SELECT symbol, min(et) AS session_start, max(et) + INTERVAL 1 second AS session_
        CAST(sum(volume) AS BIGINT) AS total_volume FROM s GROUP BY symbol, sid
 """
 
+#: All three kinds of volume windows, in SQL.
+TRADE_VOLUME_WINDOWS_SQL = f"""
+SELECT 'tumbling' AS window_kind, CAST(NULL AS VARCHAR) AS symbol, window_start, window_end, n_ticks, total_volume FROM ({TRADE_VOLUME_TUMBLING_SQL})
+UNION ALL SELECT 'sliding', NULL, window_start, window_end, n_ticks, total_volume FROM ({TRADE_VOLUME_SLIDING_SQL})
+UNION ALL SELECT 'session', symbol, session_start, session_end, n_ticks, total_volume FROM ({TRADE_VOLUME_SESSIONS_SQL})
+"""
+
 #: Parity routing, in SQL.
 TRADE_PARITY_SPLIT_SQL = """
 SELECT CASE WHEN volume IS NULL THEN 'invalid' WHEN volume % 2 = 0 THEN 'even' ELSE 'odd' END AS route, tick_id, symbol, volume
