@@ -26,12 +26,10 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return kept.select("vec_id", array_to_vector(F.col("embedding").cast("array<double>")).alias("features"))
 
 
-def fit_kmeans(vectors: DataFrame, k: int, seed: int = SEED, exact: bool = True):
-    """k-means (k-means|| start, Lloyd iterations). With ``exact`` the iterations run to
-    a fixed point (tol 0), so every vector ends nearest to the mean of its own cluster;
-    otherwise the usual tolerance stops them early."""
-    tol, iters = (0.0, 300) if exact else (1e-4, 20)
-    return KMeans(k=k, seed=seed, maxIter=iters, tol=tol, featuresCol="features", predictionCol="cluster").fit(vectors)
+def fit_kmeans(vectors: DataFrame, k: int, seed: int = SEED):
+    """k-means (k-means|| start, Lloyd iterations) run to a fixed point, so every vector ends
+    nearest to the mean of its own cluster."""
+    return KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vectors)
 
 
 def cluster_embeddings(embeddings: DataFrame, k: int = 10) -> tuple[DataFrame, dict[str, Any]]:
@@ -42,7 +40,7 @@ def cluster_embeddings(embeddings: DataFrame, k: int = 10) -> tuple[DataFrame, d
         "centres": [c.tolist() for c in model.clusterCenters()],
         "sizes": model.summary.clusterSizes,
     }
-    log.info("kmeans k=%d sse=%.4f sizes=%s", k, report["sse"], report["sizes"])
+    log.info("kmeans k=%d sse=%.4f sizes=%s centres=%s", k, report["sse"], report["sizes"], report["centres"])
     vectors.unpersist()
     return model.transform(vectors).select("vec_id", F.col("cluster").cast("int")), report
 
@@ -56,11 +54,11 @@ def kmeans_sweep(embeddings: DataFrame, ks=range(2, 9)) -> tuple[list[tuple[int,
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="cluster", distanceMeasure="squaredEuclidean")
     rows, details = [], {}
     for k in ks:
-        model = fit_kmeans(vectors, k, exact=False)
+        model = fit_kmeans(vectors, k)
         scored = model.transform(vectors)
         rows.append((k, float(model.summary.trainingCost), float(evaluator.evaluate(scored))))
         details[k] = {"centres": [c.tolist() for c in model.clusterCenters()], "sizes": model.summary.clusterSizes}
-        log.info("kmeans sweep k=%d sse=%.4f silhouette=%.4f sizes=%s", k, rows[-1][1], rows[-1][2], details[k]["sizes"])
+        log.info("kmeans sweep k=%d sse=%.4f silhouette=%.4f sizes=%s centres=%s", k, rows[-1][1], rows[-1][2], details[k]["sizes"], details[k]["centres"])
     vectors.unpersist()
     return rows, details
 
