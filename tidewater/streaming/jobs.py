@@ -22,7 +22,7 @@ from tidewater.functions.posts import decode_posts
 from tidewater.plans.courses import watch_seconds_per_minute, with_titles
 from tidewater.plans.posts import token_counts
 from tidewater.plans.cards import FRAUD_WINDOW
-from tidewater.plans.trades import event_time
+from tidewater.plans.trades import clean_ticks, event_time, volume_per_moment, volume_windows
 from tidewater.sources.store import SnapshotStore, newest_per_key
 from tidewater.streaming import stateful
 
@@ -70,6 +70,19 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def start_change_log(totals: DataFrame, updates_path: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+    """Log the totals of a streaming aggregation that each batch changed, under its own
+    ``batch_id`` partition, which a replayed batch overwrites. The newest row of a key
+    (``newest_per_key``) is its total."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(updates_path)
+
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, trigger).start()
+
+
 def snapshot_sink(store: SnapshotStore, prepare: Callable[[DataFrame], DataFrame] | None = None):
     """foreachBatch sink that commits each batch's complete result as a new snapshot."""
 
@@ -111,14 +124,7 @@ def start_trending(views: DataFrame, chapters: DataFrame, updates_path: str, che
     """Log every change of a course's watching seconds in a minute, however late the views
     are. Each batch appends only the totals it changed, under its own ``batch_id``
     partition; ``current_trending`` ranks the newest totals."""
-    per_minute = watch_seconds_per_minute(views, chapters)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(updates_path)
-
-    writer = per_minute.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, trigger).start()
+    return start_change_log(watch_seconds_per_minute(views, chapters), updates_path, checkpoint, trigger)
 
 
 def current_trending(spark: SparkSession, updates_path: str, k: int = 50) -> DataFrame:
@@ -326,14 +332,7 @@ def start_post_tokens(posts: DataFrame, updates_path: str, checkpoint: str, pref
     it touched, not the whole vocabulary; ``current_token_counts`` reads the totals."""
     unique = posts.dropDuplicates(["post_id"])
     decoded = decode_posts(unique).where(F.col("valid") & F.col("text").isNotNull())
-    counts = token_counts(decoded, "text", prefix)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(updates_path)
-
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, trigger).start()
+    return start_change_log(token_counts(decoded, "text", prefix), updates_path, checkpoint, trigger)
 
 
 def current_token_counts(spark: SparkSession, updates_path: str) -> DataFrame:
@@ -391,6 +390,19 @@ def start_append(df: DataFrame, path: str, checkpoint: str, trigger: Trigger | N
     return _trigger(writer, trigger).start()
 
 
+def start_volume_windows(ticks: DataFrame, updates_path: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+    """Keep market volume up to date without a lateness limit. Copies of a tick count once;
+    the ticks seen stay in the state, which grows with the feed."""
+    clean = clean_ticks(ticks.dropDuplicates(), need_price=False, dedup=False)
+    return start_change_log(volume_per_moment(clean), updates_path, checkpoint, trigger)
+
+
+def current_volume_windows(spark: SparkSession, updates_path: str) -> DataFrame:
+    """Tumbling, sliding and session windows as they stand. A late tick corrects the windows it
+    falls in, and may join two sessions into one."""
+    return volume_windows(newest_per_key(spark.read.parquet(updates_path), ["symbol", "event_time"], "batch_id"))
+
+
 def late_tick_sessions(ticks: DataFrame, gap: str = "10 seconds", lateness: str = "3500 milliseconds") -> DataFrame:
     """Per-symbol activity sessions over event time, closed by a watermark of newest event
     time minus ``lateness``; only ticks arriving for a session that has already closed are
