@@ -67,6 +67,35 @@ def test_kmeans_fixed_point(spark, sf001):
     assert len(ids) <= 10 and abs(sse - report["sse"]) <= 1e-6 * max(1.0, sse)
 
 
+def test_kmeans_sweep_errors_and_silhouettes(spark, sf001):
+    rows, details = embeddings.kmeans_sweep(load(spark, sf001, "embeddings"), ks=(2, 4))
+    x = np.stack([v.toArray() for v in embeddings.usable_vectors(load(spark, sf001, "embeddings")).toPandas().features])
+    for k, sse, silhouette in rows:
+        d = ((x[:, None, :] - np.array(details[k]["centres"])[None, :, :]) ** 2).sum(axis=2)
+        labels = d.argmin(axis=1)
+        assert sse == pytest.approx(d.min(axis=1).sum())
+        # Mean squared distance to a cluster: to its centre, plus the spread around that.
+        size = np.bincount(labels, minlength=k)
+        mean = d + np.array([d[labels == c, c].mean() for c in range(k)])
+        own = mean[np.arange(len(x)), labels] * size[labels] / np.maximum(size[labels] - 1, 1)
+        mean[np.arange(len(x)), labels] = np.inf
+        other = mean.min(axis=1)
+        assert silhouette == pytest.approx(np.mean((other - own) / np.maximum(own, other)), abs=1e-6)
+
+
+def test_feature_vectors_follow_frequencies(spark, sf001):
+    numeric = ["first_sub", "age", "all_time_views", "last_month_views"]
+    subs = load(spark, sf001, "subscribers").select("user_id", "payment_method", "country", *numeric).toPandas()
+    order = {c: [v for v, _ in sorted(subs[c].value_counts().items(), key=lambda e: (-e[1], e[0]))] for c in ("payment_method", "country")}
+    want = {}
+    for row in subs.dropna().itertuples():
+        pay, country = order["payment_method"].index(row.payment_method), order["country"].index(row.country)
+        slots = [float(i == pay) for i in range(len(order["payment_method"]) - 1)] + [float(i == country) for i in range(len(order["country"]) - 1)]
+        want[row.user_id] = (pay, country, [float(getattr(row, c)) for c in numeric] + slots)
+    got = {r["user_id"]: (r["pay_index"], r["country_index"], list(r["features"])) for r in subscribers.subscriber_feature_vectors(spark, sf001).collect()}
+    assert got == want
+
+
 def test_als_holdout_beats_mean(spark, sf001):
     ratings = course_ratings(load(spark, sf001, "chapter_views"), load(spark, sf001, "chapters"))
     scored = recommendations.score_holdout(ratings).toPandas()
