@@ -216,3 +216,18 @@ def test_mix_meets_its_targets(docs):
     assert mixing.keep_mixed(docs.limit(0)).count() == 0
 
 
+def test_rare_cells_hardly_change_what_is_kept(spark, docs):
+    rows = docs.where("doc_id < 1000").select("doc_id", "text", "lang", "source")
+    many = rows.crossJoin(spark.range(50)).select((F.col("doc_id") * 50 + F.col("id")).alias("doc_id"), "text", "lang", "source").cache()
+
+    def probabilities(frame):
+        found = mixing.sampling(frame).where("doc_id >= 0").select("doc_id", "mix.*").toPandas().set_index("doc_id").sort_index()
+        return found["probability"], (found["words"] * found["probability"]).sum() / found["words"].sum()
+
+    alone, part = probabilities(many)
+    assert part == pytest.approx(mixing.KEPT, abs=1e-3)
+    for lang, source in (("en", "tiny"), (None, None), (None, "s1")):
+        extra = spark.createDataFrame([(-1, "one more word", lang, source)], many.schema)
+        with_rare, part = probabilities(many.union(extra))
+        assert part == pytest.approx(mixing.KEPT, abs=5e-3)
+        assert (with_rare - alone).abs().max() < 0.02

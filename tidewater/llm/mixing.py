@@ -3,7 +3,8 @@
 Iterative proportional fitting rakes a table of word counts: every cell (source, language,
 topic) is scaled so that sources have their target shares, then languages, then topics, and
 again until all three hold together. A document is then kept with a probability in proportion
-to how much its cell was scaled.
+to how much its cell was scaled, but at most 1. One scale for all cells is chosen such that the
+part ``KEPT`` of the wanted words is kept, so a few rare documents cannot shrink the whole sample.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from tidewater.sources.tables import load
 
 MARGINS = ("source", "lang", "topic")
 FLATTEN = 0.85
+#: Part of the words that is kept, out of those that have a target share above 0.
+KEPT = 0.5
 SWEEPS, ROUNDS, CLOSE = 3, 8, 1e-4
 
 
@@ -68,22 +71,42 @@ def raked(cells: DataFrame, targets: Mapping[str, Mapping[str, float]] | None =
         gaps = [F.abs(F.sum("weight").over(Window.partitionBy(m)) - F.col(f"to_{m}") / total[m]) for m in MARGINS]
         if (table.where("words > 0").select(F.greatest(*gaps).alias("gap")).agg(F.max("gap")).first()[0] or 0.0) < CLOSE:
             break
-    return table.select(*MARGINS, F.when(F.col("words") > 0, F.col("weight") / F.col("words")).alias("factor"))
+    return table.select(*MARGINS, "words", F.when(F.col("words") > 0, F.col("weight") / F.col("words")).alias("factor"))
+
+
+def scale_for(factors: DataFrame, part: float = KEPT) -> float:
+    """The scale c for which ``words * least(1, c * factor)`` sums to a part of the words with
+    a factor above 0.
+
+    Each step sets the cells aside that the last scale already keeps whole and spreads the rest
+    of the goal over the others. The scale only grows, and stops when no more cells fill up."""
+    wanted = factors.where("factor > 0")
+    goal = part * (wanted.agg(F.sum("words")).first()[0] or 0)
+    scale, full = 0.0, -1
+    while True:
+        whole = F.col("factor") * scale >= 1
+        row = wanted.agg(
+            F.coalesce(F.sum(F.when(whole, F.col("words"))), F.lit(0)).alias("full"), F.sum(F.when(~whole, F.col("words") * F.col("factor"))).alias("open")
+        ).first()
+        if row["full"] <= full or not row["open"]:
+            return scale
+        full = row["full"]
+        scale = max(scale, (goal - full) / row["open"])
 
 
 def sampling(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 11) -> DataFrame:
     """The documents with ``topic``, ``words``, ``probability`` and ``kept`` in a struct
     ``mix``, so that no column of theirs can clash.
 
-    The most wanted cell is kept whole. The draw is a hash of the id, so it repeats exactly. A
-    null source or language is a value of its own; documents without words weigh nothing and
-    are kept; documents without an id share one draw."""
+    The most wanted cells may be kept whole; see ``scale_for``. The draw is a hash of the id,
+    so it repeats exactly. A null source or language is a value of its own; documents without
+    words weigh nothing and are kept; documents without an id share one draw."""
     known = docs.select(F.struct(*docs.columns).alias("d") if docs.columns else F.lit(None).alias("d"))
     known = known.select("d", F.col("d.source").alias("source"), F.col("d.lang").alias("lang"), F.coalesce(topic_of(F.col("d.text")), F.lit("prose")).alias("topic"), words_in(F.col("d.text")).alias("words"))
     cells = stage(known.groupBy(*MARGINS).agg(F.sum("words").alias("words")), "cells")
-    factors = raked(cells, targets)
-    most = factors.agg(F.max("factor")).first()[0] or 1.0
-    table = stage(factors.select(*[F.col(m).alias(f"c_{m}") for m in MARGINS], F.least(F.col("factor") / most, F.lit(1.0)).alias("p")), "cells")
+    factors = stage(raked(cells, targets), "cells")
+    scale = scale_for(factors)
+    table = stage(factors.select(*[F.col(m).alias(f"c_{m}") for m in MARGINS], F.least(F.col("factor") * scale, F.lit(1.0)).alias("p")), "cells")
     match = F.lit(True)
     for m in MARGINS:
         match &= F.col(m).eqNullSafe(F.col(f"c_{m}"))
