@@ -4,6 +4,7 @@ with nulls, copies, empty and long texts, and over an empty table."""
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -203,6 +204,27 @@ def test_backoff_scores_are_probabilities(spark, docs, texts):
     assert backoff.scores(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_backoff_scores_equal_a_direct_model_of_word_pairs(spark, docs, texts):
+    found = {r["doc"]: r["score"] for r in backoff.scores(docs, F.col("doc_id") % 2 == 1).collect()}
+    tokens = {i: [*(t or "").encode().lower().split(), b" "] for i, t in texts.items()}
+    words = Counter(w for i, ws in tokens.items() if i % 2 == 0 for w in ws)
+    pairs = Counter(p for i, ws in tokens.items() if i % 2 == 0 for p in zip([b" ", *ws], ws, strict=False))
+    by_word, by_pair = (backoff.discounts(Counter(c.values())) for c in (words, pairs))
+    total, kinds = sum(words.values()), Counter(words.values())
+    share = {w: n * by_word[min(n, 6)] / (total + 1) for w, n in words.items()}
+    new = (1 - sum(share.values())) / max(1, kinds[1] * (kinds[1] - 1) / (2 * (kinds[2] + 1)))
+
+    def chance(before, word):
+        if n := pairs[before, word]:
+            return n * by_pair[min(n, 6)] / (words[before] + 1)
+        after = [(w, n) for (b, w), n in pairs.items() if b == before]
+        left = 1 - sum(n * by_pair[min(n, 6)] for _, n in after) / (words[before] + 1)
+        return left / (1 - sum(share[w] for w, _ in after)) * share.get(word, new)
+
+    for i, ws in tokens.items():
+        assert found[i] == pytest.approx(sum(np.log10(chance(b, w)) for b, w in zip([b" ", *ws], ws, strict=False)), rel=1e-5)
+
+
 def test_mix_meets_its_targets(docs):
     targets = {"source": {f"s{i}": 1.0 for i in range(4)}, "lang": {"en": 0.5, "de": 0.5}, "topic": {"prose": 1.0}}
     rows = docs.where("doc_id < 1000")

@@ -1,49 +1,44 @@
-"""Text scores by a Katz backoff model over word classes.
-
-A short word is a class of its own; longer words share a class with all that end alike. The
-probability of a word is that of its class after the class before it, times the word's share of
-its class. Class pairs that training texts hold are discounted by Good-Turing estimates; what
-that frees goes to the other classes in proportion to their own frequency, by a backoff weight
-that makes the sum exactly one. The same holds for single classes and for the words of a class,
-where the freed part is spread over an estimate of how many kinds were never seen.
-
-Texts are kept in blocks with a dictionary each. So a word or pair travels once per block, not
-once per occurrence: blocks send their counts to the tables of words, pairs and classes, and
-get back the totals of just what they hold.
+"""Text scores by a Katz backoff model over words.
+
+Word pairs that training texts hold are discounted by Good-Turing estimates; what that frees
+goes to the words that were never seen after the first one, in proportion to their own
+frequency, by a backoff weight that makes the sum exactly one. The same holds for single words,
+where the freed part is spread over an estimate of how many words were never seen.
+
+Texts are kept in blocks with a dictionary each, and a word or pair travels once per block, not
+once per occurrence. A block sends what it has counted as sorted 60-bit keys, cut into the same
+parts of the key space by all blocks. Each part adds up what it gets and answers every block in
+the order of its keys, so that the keys need not travel back.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.staging import fold, stage
 from tidewater.sources.tables import load
 
 TOKENS = 2_500_000
-SHORT, ENDING = 3, 2
 DISCOUNTED = 5
-END_CLASS = 1
-FACTS = "block long, kind int, keys binary, figures binary"
-CORPUS = "block long, docs array<long>, held array<boolean>, sizes array<long>, tokens binary, words binary, classes binary, counts binary"
-WORDS, PAIRS, CLASSES, TEXTS = range(4)
-#: Facts that a task gathers before it sends them on.
-GATHERED = 1_000_000
-
-
-def word_class(word: bytes) -> int:
-    """Number of a word's class; odd if the class is that word alone."""
-    if len(word) <= SHORT:
-        return zlib.crc32(word) | 1
-    return zlib.crc32(b"*" + word[-ENDING:]) & ~1
+#: Low bits of a key that are sent; the 12 above them are the number of its part.
+SENT_BITS = 48
+MIX = np.uint64(0x9E3779B97F4A7C15)
+CORPUS = "block long, docs array<long>, held array<boolean>, sizes array<long>, tokens binary, words binary"
+COUNTS = "block long, part int, keys binary, low binary, rest binary"
+TOTALS = "block long, part int, low binary, rest binary"
+SCORED = "block long, docs array<long>, held array<boolean>, sizes array<long>, known array<long>, base array<double>, score array<double>, open_docs binary, open_words binary"
+SHARES = "part int, keys binary, shares binary"
+RESULT = "doc long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+WORDS, PAIRS, TEXTS = range(3)
 
 
 class _Dictionary(dict):
@@ -64,21 +59,15 @@ def _expand(data: bytes, kind: type) -> np.ndarray:
 
 
 def _corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts as word numbers, with the block's words, their classes and how often
-    they occur in its training texts."""
+    """Blocks of texts as word numbers, with digests of the block's words."""
     number = TaskContext.get().partitionId() << 32
     known, docs, held, parts, size = _Dictionary(), [], [], [], 0
 
     def out() -> pa.RecordBatch:
-        sizes = np.array([len(p) for p in parts])
-        tokens = np.concatenate(parts)
-        counts = np.bincount(tokens[~np.repeat(np.array(held), sizes)], minlength=len(known) + 1)
         words = np.fromiter((xxhash.xxh64_intdigest(w) for w in known), np.uint64, len(known))
-        classes = np.fromiter(map(word_class, known), np.uint32, len(known))
         return pa.RecordBatch.from_pydict({
-            "block": [number], "docs": pa.array([docs], pa.list_(pa.int64())), "held": [held], "sizes": [sizes],
-            "tokens": [_squeeze(tokens)], "words": [_squeeze(np.append(np.uint64(0), words))],
-            "classes": [_squeeze(np.append(np.uint32(END_CLASS), classes))], "counts": [_squeeze(counts.astype(np.uint32))],
+            "block": [number], "docs": pa.array([docs], pa.list_(pa.int64())), "held": [held], "sizes": [[len(p) for p in parts]],
+            "tokens": [_squeeze(np.concatenate(parts))], "words": [_squeeze(np.append(np.uint64(0), words))],
         })
 
     for batch in batches:
@@ -98,31 +87,125 @@ def _corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out()
 
 
-def _pairs_of(classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each token's class behind that of the token before; a text starts after an end."""
-    before = np.empty_like(classes)
-    before[1:] = classes[:-1]
-    before[np.cumsum(sizes) - sizes] = END_CLASS
-    return before.astype(np.uint64) << np.uint64(32) | classes
+def _before(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The token before each; a text starts after an end."""
+    before = np.empty_like(tokens)
+    before[1:] = tokens[:-1]
+    before[np.cumsum(sizes) - sizes] = 0
+    return before
 
 
-def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, words, classes, counts in zip(*(batch[c].to_pylist() for c in ("block", "words", "classes", "counts")), strict=True):
-            words = _expand(words, np.uint64)
-            yield pa.RecordBatch.from_pydict({
-                "block": np.full(len(words), block), "key": words.view(np.int64),
-                "class": _expand(classes, np.uint32).astype(np.int64), "n": _expand(counts, np.uint32).astype(np.int64),
-            })
+def _keys(words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, kind: int) -> np.ndarray:
+    """Key of each token, or of each with the one before it."""
+    last = words[tokens]
+    return (last if kind == WORDS else words[_before(tokens, sizes)] * MIX + last) >> np.uint64(4)
 
 
-def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, held, sizes, tokens, classes in zip(*(batch[c].to_pylist() for c in ("block", "held", "sizes", "tokens", "classes")), strict=True):
-            pairs = _pairs_of(_expand(classes, np.uint32)[_expand(tokens, np.uint32)], np.array(sizes))
-            pairs, place = np.unique(pairs, return_inverse=True)
-            n = np.bincount(place[~np.repeat(np.array(held), sizes)], minlength=len(pairs))
-            yield pa.RecordBatch.from_pydict({"block": np.full(len(pairs), block), "key": pairs.view(np.int64), "n": n})
+def _cut(values: np.ndarray, edges: np.ndarray) -> list[bytes]:
+    """The values between each two edges, as bytes."""
+    width, data = values[:1].nbytes, values.tobytes()
+    return [data[a:b] for a, b in pairwise((edges * width).tolist())]
+
+
+def _joined(column: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _packed(numbers: np.ndarray, edges: np.ndarray) -> dict[str, list[bytes]]:
+    """Numbers in a byte each; those from 255 on follow in ``rest``."""
+    large = numbers >= 255
+    return {"low": _cut(np.minimum(numbers, 255).astype(np.uint8), edges), "rest": _cut(numbers[large].astype(np.int64), np.append(0, np.cumsum(large))[edges])}
+
+
+def _unpacked(low: pa.Array, rest: pa.Array) -> np.ndarray:
+    numbers = _joined(low, np.uint8).astype(np.int64)
+    numbers[numbers == 255] = _joined(rest, np.int64)
+    return numbers
+
+
+def _parted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Numbers of the parts that sorted keys fall into, the edges between them, and the keys'
+    low bits."""
+    part = (keys >> np.uint64(SENT_BITS)).astype(np.int32)
+    edges = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True])))
+    return part[edges[:-1]], edges, _cut(keys.view(np.uint8).reshape(-1, 8)[:, : SENT_BITS // 8], edges)
+
+
+def _whole_keys(parts: np.ndarray, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of some rows, and the edges between the rows."""
+    low = _joined(keys, np.uint8).reshape(-1, SENT_BITS // 8)
+    out = np.zeros((len(low), 8), np.uint8)
+    out[:, : SENT_BITS // 8] = low
+    sizes = np.array([len(k) for k in keys.to_pylist()], np.int64) // (SENT_BITS // 8)
+    return out.view(np.uint64).ravel() | np.repeat(parts.astype(np.uint64) << np.uint64(SENT_BITS), sizes), np.append(0, np.cumsum(sizes))
+
+
+def _counted(kind: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Function that counts a block's words or pairs in its training texts. Those that only
+    other texts have count 0: the block needs their totals too."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                sizes = np.array(row["sizes"])
+                keys, place = np.unique(_keys(_expand(row["words"], np.uint64), _expand(row["tokens"], np.uint32), sizes, kind), return_inverse=True)
+                n = np.bincount(place[~np.repeat(np.array(row["held"]), sizes)], minlength=len(keys))
+                part, edges, low = _parted(keys)
+                yield pa.RecordBatch.from_pydict({"block": np.full(len(part), row["block"]), "part": part, "keys": low, **_packed(n, edges)})
+
+    return count
+
+
+def _by_part(use: Callable[[pa.Table], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Function that hands on rows, sorted by part, such that no part is torn."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            parts = batch["part"].to_numpy()
+            if waiting and waiting[-1]["part"][-1].as_py() != parts[0]:
+                yield use(pa.Table.from_batches(waiting))
+                waiting = []
+            if end := int(np.searchsorted(parts, parts[-1])):
+                yield use(pa.Table.from_batches([*waiting, batch.slice(0, end)]))
+                waiting = []
+            waiting.append(batch.slice(end))
+        if waiting:
+            yield use(pa.Table.from_batches(waiting))
+
+    return run
+
+
+def _added(rows: pa.Table) -> pa.RecordBatch:
+    """Twice the total of each key, plus one in just one of the blocks that have it."""
+    keys, edges = _whole_keys(rows["part"].to_numpy(), rows["keys"])
+    _, first, place = np.unique(keys, return_index=True, return_inverse=True)
+    total = 2 * np.bincount(place, _unpacked(rows["low"], rows["rest"])).astype(np.int64)[place]
+    total[first] += 1
+    return pa.RecordBatch.from_pydict({"block": rows["block"].to_numpy(), "part": rows["part"].to_numpy(), **_packed(total, edges)})
+
+
+def _totals(corpus: DataFrame, kind: int, label: str) -> DataFrame:
+    sent = corpus.mapInArrow(_counted(kind), COUNTS)
+    return stage(sent.repartition("part").sortWithinPartitions("part").mapInArrow(_by_part(_added), TOTALS), label)
+
+
+def _kinds(totals: DataFrame) -> dict[int, int]:
+    """How many keys have each total up to DISCOUNTED + 1, how many have more (as the total
+    after that), and at 0 the sum of all totals."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = _unpacked(batch["low"], batch["rest"])
+            total = numbers[numbers % 2 == 1] // 2
+            n = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
+            n[0] = total.sum()
+            yield pa.RecordBatch.from_pydict({"total": np.arange(len(n)), "n": n})
+
+    found = totals.select("low", "rest").mapInArrow(count, "total long, n long").groupBy("total").agg(F.sum("n").alias("n"))
+    return {r["total"]: r["n"] for r in found.collect()}
 
 
 def discounts(kinds: dict[int, int]) -> list[float]:
@@ -138,25 +221,8 @@ def discounts(kinds: dict[int, int]) -> list[float]:
     return [*out, 1.0]
 
 
-def _discounted(n: str, factors: list[float]) -> Column:
-    table = F.array(*map(F.lit, factors))
-    return F.col(n) * F.get(table, F.least(F.col(n), F.lit(DISCOUNTED + 1)).cast("int"))
-
-
-def _kinds(rows: DataFrame) -> dict[int, int]:
-    found = rows.where(F.col("total").between(1, DISCOUNTED + 1)).groupBy("total").count().collect()
-    return {r["total"]: r["count"] for r in found}
-
-
-def _unseen(ones: Column, twos: Column) -> Column:
-    """Estimate of how many kinds were never seen, at least one, from those seen once or twice."""
-    return F.greatest(F.lit(1.0), ones * (ones - 1) / (2 * (twos + 1)))
-
-
-def _totals(rows: DataFrame, label: str) -> DataFrame:
-    """Rows of blocks with the total of their key over all blocks; ``one`` marks one of them."""
-    same = Window.partitionBy("key")
-    return stage(rows.select("*", F.sum("n").over(same).alias("total"), (F.min("block").over(same) == F.col("block")).alias("one")).drop("n"), label)
+def _kept(n: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return n * factors[np.minimum(n, DISCOUNTED + 1)]
 
 
 def scores(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -167,131 +233,129 @@ def scores(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "
     each count) and ``score``, the model's log10 probability. A null text is empty; a row
     without an id is scored like any other."""
     corpus = stage(docs.select(F.col(key).cast("long").alias("doc"), held_out.alias("held"), F.col(text).alias("text")).mapInArrow(_corpus, CORPUS), "texts")
-    words = _totals(corpus.select("block", "words", "classes", "counts").mapInArrow(_counted_words, "block long, key long, class long, n long"), "words")
-    pairs = _totals(corpus.select("block", "held", "sizes", "tokens", "classes").mapInArrow(_counted_pairs, "block long, key long, n long"), "pairs")
-    seen = words.where("one and total > 0")
-    size = seen.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
-    by_word, by_pair = discounts(_kinds(seen)), discounts(_kinds(pairs.where("one")))
-
-    once, twice = (F.sum((F.col("total") == r).cast("double")) for r in (1, 2))
-    classes = stage(seen.groupBy("class").agg(
-        F.sum("total").alias("total"), F.sum(_discounted("total", by_word)).alias("kept"), _unseen(once, twice).alias("unseen")
-    ), "classes")
-    by_class = discounts(_kinds(classes))
-    share = _discounted("total", by_class) / (size["tokens"] + 1.0)
-    left = classes.agg(F.coalesce(F.sum(share), F.lit(0.0)).alias("seen"), F.coalesce(_unseen(once, twice), F.lit(1.0)).alias("unseen")).first()
-    new_class = (1 - left["seen"]) / left["unseen"]
-    single = classes.select("class", share.alias("share"), F.col("total").alias("in_class"), ((1 - F.col("kept") / (F.col("total") + 1)) / F.col("unseen")).alias("new_word"))
-
-    after = pairs.where("one and total > 0").select(
-        F.shiftrightunsigned("key", 32).alias("before"), F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("class"), "total", _discounted("total", by_pair).alias("kept")
-    ).join(single.select("class", "share"), "class")
-    weights = after.groupBy(F.col("before").alias("class")).agg(
-        F.sum("total").alias("followed"), ((1 - F.sum("kept") / (F.sum("total") + 1)) / (1 - F.sum("share"))).alias("backoff")
-    )
-    held = words.select("block", "class").distinct()
-    known = held.join(single.join(weights, "class", "left"), "class")
-    figures = ("a", "b", "c", "d", "e")
-    facts = [
-        words.where("total > 0").select("block", "key", F.col("total").cast("double").alias("a")).mapInArrow(_gathered(WORDS), FACTS),
-        pairs.where("total > 0").select("block", "key", F.col("total").cast("double").alias("a")).mapInArrow(_gathered(PAIRS), FACTS),
-        known.select(
-            "block", F.col("class").alias("key"), F.col("share").alias("a"), F.col("in_class").cast("double").alias("b"), F.col("new_word").alias("c"),
-            F.coalesce(F.col("followed").cast("double"), F.lit(0.0)).alias("d"), F.coalesce("backoff", F.lit(1.0)).alias("e"),
-        ).mapInArrow(_gathered(CLASSES, figures), FACTS),
-    ]
-    texts = ("docs", "held", "sizes", "tokens", "words", "classes")
+    words, pairs = _totals(corpus, WORDS, "words"), _totals(corpus, PAIRS, "pairs")
+    by_count, pair_kinds = _kinds(words), _kinds(pairs)
+    train, kinds = by_count.get(0, 0), sum(n for total, n in by_count.items() if total)
+    by_word, by_pair = np.array(discounts(by_count)), np.array(discounts(pair_kinds))
+    freed = sum(by_count.get(r, 0) * r * (1 - by_word[r]) for r in range(1, DISCOUNTED + 1))
+    once, twice = by_count.get(1, 0), by_count.get(2, 0)
+    new_word = (freed + 1) / (train + 1) / max(1.0, once * (once - 1) / (2 * (twice + 1)))
+
+    texts = ("docs", "held", "sizes", "tokens", "words")
     types = dict(corpus.dtypes)
-    together = facts[0].union(facts[1]).union(facts[2]).select("*", *[F.lit(None).cast(types[c]).alias(c) for c in texts]).union(
-        corpus.select("block", F.lit(TEXTS), F.lit(None).cast("binary"), F.lit(None).cast("binary"), *texts)
+    none = [F.lit(None).cast(types[c]).alias(c) for c in texts]
+    facts = [t.select("block", F.lit(kind).alias("kind"), "part", "low", "rest", *none) for kind, t in ((WORDS, words), (PAIRS, pairs))]
+    gone = [F.lit(None).cast(t).alias(c) for c, t in (("part", "int"), ("low", "binary"), ("rest", "binary"))]
+    together = facts[0].union(facts[1]).union(corpus.select("block", F.lit(TEXTS).alias("kind"), *gone, *texts))
+    score = _scorer(train, kinds, by_word, by_pair, new_word)
+    scored = stage(together.repartition("block").sortWithinPartitions("block", "kind", "part").mapInArrow(score, f"{SCORED}, {SHARES}"), "scores")
+
+    weights = scored.where("part is not null").select("block", "part", "keys", "shares").repartition("part").sortWithinPartitions("part").mapInArrow(
+        _by_part(_weighted), "block long, part int, weights binary"
     )
-    score = _scorer(size["tokens"], size["words"], np.array(by_word), np.array(by_pair), new_class)
-    return together.repartition("block").sortWithinPartitions("block", "kind").mapInArrow(
-        score, "doc long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    texts = [c for c in scored.columns if c not in ("block", "part", "keys", "shares")]
+    types = dict(scored.dtypes)
+    last = weights.select("*", *[F.lit(None).cast(types[c]).alias(c) for c in texts]).union(
+        scored.where("part is null").select("block", F.lit(1 << 30), F.lit(None).cast("binary"), *texts)
     )
-
-
-def _gathered(kind: int, figures: tuple[str, ...] = ("a",)):
-    """Function that joins a task's facts for each block into one row."""
-
-    def out(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        block, key, *values = (np.concatenate(x) for x in zip(*held, strict=True))
-        order = np.lexsort((key, block))
-        edges = np.flatnonzero(np.concatenate(([True], block[order][1:] != block[order][:-1])))
-        parts = np.split(order, edges[1:])
-        return pa.RecordBatch.from_pydict({
-            "block": block[order][edges], "kind": np.full(len(edges), kind, np.int32), "keys": [_squeeze(key[p]) for p in parts],
-            "figures": [_squeeze(np.concatenate([v[p] for v in values])) for p in parts],
-        })
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            if len(batch):
-                held.append(tuple(batch[c].to_numpy() for c in ("block", "key", *figures)))
-                size += len(batch)
-            if size >= GATHERED:
-                yield out(held)
-                held, size = [], 0
-        if held:
-            yield out(held)
-
-    return gather
-
-
-def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float = 0.0) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), missing)
-    order = np.argsort(keys)
-    at = order[np.minimum(np.searchsorted(keys, wanted, sorter=order), len(keys) - 1)]
-    return np.where(keys[at] == wanted, values[at], missing)
-
-
-def _scorer(train: int, kinds: int, by_word: np.ndarray, by_pair: np.ndarray, new_class: float):
-    """Function that collects a block's facts and scores its texts when they arrive, last."""
-
-    def kept(n: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        return n * factors[np.minimum(n, DISCOUNTED + 1).astype(np.int64)]
-
-    def scored(facts: dict[int, list[tuple[np.ndarray, np.ndarray]]], row: dict) -> pa.RecordBatch:
-        key = {k: np.concatenate([x for x, _ in v] or [np.empty(0, np.int64)]) for k, v in facts.items()}
-        table = {k: np.concatenate([x for _, x in v] or [np.empty((5, 0))], axis=1) for k, v in facts.items()}
-        sizes = np.array(row["sizes"])
-        tokens, words, classes = _expand(row["tokens"], np.uint32), _expand(row["words"], np.uint64), _expand(row["classes"], np.uint32)
-        count = _lookup(key[WORDS], table[WORDS][0], words.view(np.int64))
-        share, in_class, new_word, followed, backoff = (
-            _lookup(key[CLASSES], table[CLASSES][i], classes.astype(np.int64), m) for i, m in enumerate((new_class, 0.0, 1.0, 0.0, 1.0))
-        )
-        within = np.where(count > 0, kept(count, by_word) / (in_class + 1), new_word)
-        within[classes % 2 == 1] = 1.0  # the class is the word
-        pairs, place = np.unique(_pairs_of(classes[tokens], sizes), return_inverse=True)
-        together = _lookup(key[PAIRS], table[PAIRS][0], pairs.view(np.int64))[place]
-        starts = np.cumsum(sizes) - sizes
-        before = np.empty_like(tokens)
-        before[1:] = tokens[:-1]
-        before[starts] = 0
-        chance = np.where(together > 0, kept(together, by_pair) / (followed[before] + 1), backoff[before] * share[tokens])
+    return last.repartition("block").sortWithinPartitions("block", "part").mapInArrow(_finished(train), RESULT)
+
+
+def _scorer(train: int, kinds: int, by_word: np.ndarray, by_pair: np.ndarray, new_word: float):
+    """Function that collects a block's totals and scores its texts when they arrive, last.
+
+    Pairs that were never seen still lack their backoff weight: which ones is in ``open_docs``
+    and ``open_words``. What the block knows of the weights goes out by part of the key space:
+    how much the discounts free after a word, and the share of the words seen after it."""
+
+    def scored(totals: list[np.ndarray], row: dict) -> Iterator[dict]:
+        sizes, held = np.array(row["sizes"]), np.array(row["held"])
+        tokens, words = _expand(row["tokens"], np.uint32), _expand(row["words"], np.uint64)
+        contexts, word = np.unique(_keys(words, tokens, sizes, WORDS), return_inverse=True)
+        count = totals[WORDS] // 2
+        share = np.where(count > 0, _kept(count, by_word) / (train + 1), new_word)
+        _, first, pair = np.unique(_keys(words, tokens, sizes, PAIRS), return_index=True, return_inverse=True)
+        end = int(np.searchsorted(contexts, 0))
+        before = _before(word, sizes)
+        before[np.cumsum(sizes) - sizes] = end
+        together = (totals[PAIRS] // 2)[pair]
+        chance = np.where(together > 0, _kept(together, by_pair), share[word]) / (count[before] + 1)
         base = np.log10((count + 1) / (train + kinds + 1))
-        return pa.RecordBatch.from_pydict({
-            "doc": pa.array(row["docs"], pa.int64()), "held_out": row["held"], "n_tokens": sizes,
-            "n_known": np.add.reduceat((count > 0).astype(np.int64)[tokens], starts), "train_tokens": np.full(len(sizes), train),
-            "base_score": np.add.reduceat(base[tokens], starts), "score": np.add.reduceat(np.log10(chance * within[tokens]), starts),
-        })
+        starts = np.cumsum(sizes) - sizes
+
+        own = first[totals[PAIRS] % 2 == 1]
+        own = own[together[own] > 0]
+        freed = np.bincount(before[own], together[own] - _kept(together[own], by_pair), len(contexts))
+        after = np.bincount(before[own], share[word[own]], len(contexts))
+        missing = np.flatnonzero(together == 0)
+        sent = after > 0
+        sent[before[missing]] = True
+        yield {
+            "block": row["block"], "docs": row["docs"], "held": row["held"], "sizes": row["sizes"],
+            "known": np.add.reduceat((count > 0).astype(np.int64)[word], starts), "base": np.add.reduceat(base[word], starts),
+            "score": np.add.reduceat(np.log10(chance), starts),
+            "open_docs": _squeeze(np.repeat(np.arange(len(held), dtype=np.uint32), sizes)[missing]),
+            "open_words": _squeeze((np.cumsum(sent) - 1).astype(np.uint32)[before[missing]]),
+        }
+        if sent.any():
+            part, edges, keys = _parted(contexts[sent])
+            shares = _cut(np.stack((freed[sent], after[sent]), 1).astype(np.float32), edges)
+            yield from ({"block": row["block"], "part": p, "keys": k, "shares": s} for p, k, s in zip(part.tolist(), keys, shares, strict=True))
+
+    schema = pa.schema([
+        ("block", pa.int64()), ("docs", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())), ("known", pa.list_(pa.int64())),
+        ("base", pa.list_(pa.float64())), ("score", pa.list_(pa.float64())), ("open_docs", pa.binary()), ("open_words", pa.binary()),
+        ("part", pa.int32()), ("keys", pa.binary()), ("shares", pa.binary()),
+    ])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        facts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {WORDS: [], PAIRS: [], CLASSES: []}
+        totals: list[list[np.ndarray]] = [[], []]
         for batch in batches:
-            for i, kind in enumerate(batch["kind"].to_pylist()):
-                if kind == TEXTS:
-                    yield scored(facts, {c: batch[c][i].as_py() for c in ("docs", "held", "sizes", "tokens", "words", "classes")})
-                    facts = {k: [] for k in facts}
-                else:
-                    keys = _expand(batch["keys"][i].as_py(), np.int64)
-                    facts[kind].append((keys, _expand(batch["figures"][i].as_py(), np.float64).reshape(-1, len(keys))))
+            kind = batch["kind"].to_numpy()
+            edges = np.flatnonzero(np.concatenate(([True], kind[1:] != kind[:-1], [True]))) if len(kind) else []
+            for a, b in pairwise(edges):
+                rows = batch.slice(a, b - a)
+                if kind[a] != TEXTS:
+                    totals[kind[a]].append(_unpacked(rows["low"], rows["rest"]))
+                    continue
+                for row in rows.to_pylist():
+                    yield pa.RecordBatch.from_pylist(list(scored([np.concatenate(t) for t in totals], row)), schema)
+                totals = [[], []]
 
     return score
 
 
+def _weighted(rows: pa.Table) -> pa.RecordBatch:
+    """What is left after each word for those never seen there, over their own shares."""
+    keys, edges = _whole_keys(rows["part"].to_numpy(), rows["keys"])
+    _, place = np.unique(keys, return_inverse=True)
+    freed, after = (np.bincount(place, v) for v in _joined(rows["shares"], np.float32).reshape(-1, 2).T)
+    weights = ((freed + 1) / (1 - after))[place].astype(np.float32)
+    return pa.RecordBatch.from_pydict({"block": rows["block"].to_numpy(), "part": rows["part"].to_numpy(), "weights": _cut(weights, edges)})
+
+
+def _finished(train: int):
+    """Function that collects a block's backoff weights and adds them to its scores."""
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[bytes] = []
+        for batch in batches:
+            for i, weights in enumerate(batch["weights"].to_pylist()):
+                if weights is not None:
+                    held.append(weights)
+                    continue
+                row = {c: batch[c][i].as_py() for c in ("docs", "held", "sizes", "known", "base", "score", "open_docs", "open_words")}
+                logs = np.log10(np.frombuffer(b"".join(held), np.float32).astype(np.float64))
+                more = np.bincount(_expand(row["open_docs"], np.uint32), logs[_expand(row["open_words"], np.uint32)], len(row["docs"]))
+                held = []
+                yield pa.RecordBatch.from_pydict({
+                    "doc": pa.array(row["docs"], pa.int64()), "held_out": row["held"], "n_tokens": row["sizes"], "n_known": row["known"],
+                    "train_tokens": np.full(len(more), train), "base_score": row["base"], "score": np.array(row["score"]) + more,
+                })
+
+    return finish
+
+
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Model and baseline scores of every document; a seventh of them is held out."""
     return scores(load(spark, tables, "documents"), fold("doc_id", 7, 2)).withColumnRenamed("doc", "doc_id")
