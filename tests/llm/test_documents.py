@@ -183,6 +183,16 @@ def test_sketches_tell_the_differing_paragraphs(spark):
     assert [r["f"] == r["g"] for r in got] == [w == 1 for w in want]
 
 
+def test_sketches_of_short_texts_and_long_lines(spark):
+    draw = random.Random(4)
+    letters = "etaoinshrdlucmfwypvbgk"
+    line, other = (" ".join("".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(700)) for _ in range(2))
+    rows = [(line, line[:9] + "e" + line[9:]), (line[:300], line[:150] + other[:150]), (line[:700], line[:350] + other[:350])]
+    one, two = (sketches.paragraph_digests(F.col(c)) for c in "ab")
+    got = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(sketches.likeness(one, two)).collect()]
+    assert got[0] > 0.9 and min(got[1:]) > 0.1
+
+
 def test_backoff_scores_are_probabilities(spark, docs, texts):
     found = {r["doc"]: r for r in backoff.scores(docs, F.col("doc_id") % 2 == 1).collect()}
     counts: dict[bytes, int] = {}

@@ -1,6 +1,7 @@
 """Document fingerprints that tell how far two versions are apart.
 
-A fingerprint is an invertible Bloom lookup table of a text's paragraphs: each paragraph's
+A fingerprint is an invertible Bloom lookup table of a text's paragraphs, which are short pieces
+that end where their own characters say so; an edit changes only those around it. Each paragraph's
 64-bit digest is XORed into three cells, along with a check value. Cells of two versions
 subtract to a table of just the paragraphs that only one of them has. A cell that holds a
 single one gives it away by its check value; taking that one out of its other cells frees
@@ -12,13 +13,16 @@ Everything here is a column expression, so it runs inside the JVM, row by row, w
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Characters of a line after which a new paragraph begins.
-LONGEST = 400
+#: A paragraph ends with its line, or at the first mark or rare letter after 16 characters. As
+#: the place depends on the text alone, paragraphs behind an insertion soon fall as before. A
+#: stretch without any such character is cut after 400.
+PARAGRAPH = r"[^\n]{16,399}?[.!?;:,|。、!?kqxzjKQXZJ7]|[^\n]{1,400}"
 #: Cells per hash function, from the fingerprint's own table to the largest that is tried.
 SIZES = (8, 32, 128, 512, 2048)
 ROUNDS = 9
@@ -30,9 +34,8 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Digests of the distinct paragraphs: lines, and parts of lines that are very long. Null
-    and empty texts have none."""
-    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^\\n]{{1,{LONGEST}}}"), F.lit(0))
+    """Digests of the distinct paragraphs. Null and empty texts have none."""
+    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
@@ -56,12 +59,16 @@ def _xor(one: Column, two: Column) -> Column:
 
 
 def _table(digests: Column, size: int) -> Column:
-    """Cells of a set of digests."""
+    """Cells of a set of digests. Digests are first dealt to runs of cells, so that a cell
+    looks only at those of its run."""
     empty = F.struct(F.lit(0).cast("long").alias("k"), F.lit(0).cast("long").alias("c"))
-    return _let(
-        _placed(digests, size),
-        lambda placed: F.transform(F.sequence(F.lit(0), F.lit(3 * size - 1)), lambda cell: F.aggregate(F.filter(placed, _in_cell(cell)), empty, _xor)),
-    )
+    run = math.isqrt(2 * size)
+
+    def cells(placed: Column, first: Column) -> Column:
+        near = F.filter(placed, lambda d: d["p0"].between(first, first + run - 1) | d["p1"].between(first, first + run - 1) | d["p2"].between(first, first + run - 1))
+        return _let(near, lambda ds: F.transform(F.sequence(first, first + run - 1), lambda cell: F.aggregate(F.filter(ds, _in_cell(cell)), empty, _xor)))
+
+    return _let(_placed(digests, size), lambda placed: F.flatten(F.transform(F.sequence(F.lit(0), F.lit(3 * size - 1), F.lit(run)), lambda first: cells(placed, first))))
 
 
 def _peeled(table: Column, size: int) -> Column:
@@ -71,8 +78,7 @@ def _peeled(table: Column, size: int) -> Column:
         alone = F.filter(state["cells"], lambda x: (x["k"] != 0) & (F.xxhash64(x["k"], F.lit(1)) == x["c"]))
 
         def take(found: Column) -> Column:
-            placed = _placed(found, size)
-            left = _let(placed, lambda ds: F.transform(state["cells"], lambda x, i: F.aggregate(F.filter(ds, _in_cell(i)), x, _xor)))
+            left = F.zip_with(state["cells"], _table(found, size), _xor)
             return F.when(F.size(found) == 0, state).otherwise(F.struct(left.alias("cells"), (state["n"] + F.size(found)).alias("n")))
 
         return _let(F.array_distinct(F.transform(alone, lambda x: x["k"])), take)
