@@ -30,13 +30,13 @@ def test_ids_and_text_equal_the_library(spark, model, monkeypatch, size):
     docs = documents(spark).select(F.col("doc_id").alias("doc"), "text")
     docs = docs.union(spark.createDataFrame(list(enumerate(odd_texts(), 5000)), docs.schema)).cache()
     texts = {r["doc"]: r["text"] or "" for r in docs.collect()}
-    encoded = pieces.piece_ids(docs, model)
-    got = {r["doc"]: r for r in encoded.select("doc", "ids", pieces.piece_text(F.col("ids"), model).alias("text")).collect()}
+    encoded = pieces.piece_ids(docs, model, decode=True)
+    got = {r["doc"]: r for r in encoded.select("doc", "ids", "decoded", pieces.piece_text(F.col("ids"), model).alias("text")).collect()}
     assert got.keys() == texts.keys()
     for doc, text in texts.items():
         want = library.encode(text)
         assert got[doc]["ids"] == want
-        assert got[doc]["text"] == library.decode(want)
+        assert got[doc]["text"] == got[doc]["decoded"] == library.decode(want)
 
 
 def test_repeated_and_missing_keys_keep_their_rows(spark, model):

@@ -13,8 +13,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import SentencePieceProcessor
 
-from tidewater.llm.staging import stage
 from tidewater.sources.tables import load
 
 #: A space, and the sign that stands for it in pieces and means the same in a text.
 SPACE, MARK = " ", "▁"
 WORD = re.compile(f"\n|[{SPACE}{MARK}]+[^{SPACE}{MARK}\n]*|[^{SPACE}{MARK}\n]+")
 #: Words in a block of texts, distinct words that a task remembers, and ids sent on at a time.
-BLOCK, MEMORY, SENT = 2_000_000, 2_000_000, 1_000_000
+BLOCK, MEMORY, SENT = 2_000_000, 500_000, 1_000_000
 BLOCKS = "block long, docs array<long>, sizes array<int>, numbers binary, lists array<binary>"
+BLOCK_SCHEMA = pa.schema({"block": pa.int64(), "docs": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "numbers": pa.binary(), "lists": pa.list_(pa.binary())})
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -115,82 +117,93 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def _block(number: int, docs: list, texts: list[list[int]], known: dict[str, int], parts: int) -> dict:
+def _block(number: int, docs: list, sizes: list[int], places: array, known: dict[str, int], parts: int) -> pa.RecordBatch:
     """A block whose words are renumbered part by part; 0 is the end of a line."""
     words = list(known)
-    part = np.fromiter((zlib.crc32(w.encode()) % parts for w in words), np.int64, len(words))
+    part = np.fromiter((zlib.crc32(w.encode()) % parts for w in words), np.int32, len(words))
     order = part[1:].argsort(kind="stable") + 1
-    new = np.zeros(len(words), np.int64)
+    new = np.zeros(len(words), np.uint32)
     new[order] = np.arange(1, len(words))
     edges = np.searchsorted(part[order], np.arange(parts + 1))
-    lists = ["\n".join(words[i] for i in order[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
-    numbers = new[np.fromiter((n for t in texts for n in t), np.int64)]
-    return {
-        "block": number, "docs": docs, "sizes": [len(t) for t in texts], "numbers": _pack(numbers),
-        "lists": [zstandard.compress(x.encode()) if x else None for x in lists],
-    }
+    lists = ["\n".join(words[i] for i in order[a:b]) for a, b in pairwise(edges)]
+    numbers = _pack(new[np.frombuffer(places, np.uint32)])
+    return pa.RecordBatch.from_pylist([
+        {"block": number, "docs": docs, "sizes": sizes, "numbers": numbers, "lists": [zstandard.compress(x.encode()) if x else None for x in lists]}
+    ], BLOCK_SCHEMA)
 
 
 def blocks_of_words(docs: DataFrame, parts: int) -> DataFrame:
     """Blocks of texts as numbers of words, with the block's words for each part."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("block", pa.int64()), ("docs", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("numbers", pa.binary()), ("lists", pa.list_(pa.binary()))])
         number = TaskContext.get().partitionId() << 32
-        ids, texts, known, total = [], [], {"\n": 0}, 0
+        ids, sizes, places, known = [], [], array("I"), {"\n": 0}
         for batch in batches:
             for doc, text in zip(*batch.columns, strict=True):
                 text = text.as_py()
                 words = WORD.findall(SPACE + text) if text else []
                 ids.append(doc.as_py())
-                texts.append([known.setdefault(w, len(known)) for w in words])
-                total += len(words)
-                if total >= BLOCK:
-                    yield pa.RecordBatch.from_pylist([_block(number, ids, texts, known, parts)], schema)
-                    ids, texts, known, total, number = [], [], {"\n": 0}, 0, number + 1
+                sizes.append(len(words))
+                places.extend([known.setdefault(w, len(known)) for w in words])
+                if len(places) >= BLOCK:
+                    yield _block(number, ids, sizes, places, known, parts)
+                    ids, sizes, places, known, number = [], [], array("I"), {"\n": 0}, number + 1
         if ids:
-            yield pa.RecordBatch.from_pylist([_block(number, ids, texts, known, parts)], schema)
+            yield _block(number, ids, sizes, places, known, parts)
 
     return docs.mapInArrow(cut, BLOCKS)
 
 
+def lists_of_words(blocks: DataFrame) -> DataFrame:
+    """The blocks' lists of words, one row each. Blocks come with all of their columns, so that
+    Spark shuffles them once for this step and for putting the ids in place."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, lists in zip(batch["block"].to_pylist(), batch["lists"].to_pylist(), strict=True):
+                rows = [(part, words) for part, words in enumerate(lists) if words]
+                if rows:
+                    columns = [pa.array([block] * len(rows)), *map(pa.array, zip(*rows, strict=True))]
+                    yield pa.RecordBatch.from_arrays(columns, ["block", "part", "words"])
+
+    return blocks.mapInArrow(deal, "block long, part long, words binary")
+
+
 def segmented(lists: DataFrame, pieces: Pieces) -> DataFrame:
     """Ids of the words of each list. Lists of a part arrive in one task, which segments each
     distinct word once while it remembers it."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}
         for batch in batches:
             for block, part, words in zip(*batch.columns, strict=True):
                 words = zstandard.decompress(words.as_py()).decode().split("\n")
                 if len(known) > MEMORY:
                     known.clear()
                 new = [w for w in words if w not in known]
-                known.update(zip(new, pieces.segment(new), strict=True))
+                known.update((w, array("I", ids).tobytes()) for w, ids in zip(new, pieces.segment(new), strict=True))
                 found = [known[w] for w in words]
-                sizes, ids = np.fromiter(map(len, found), np.int64), np.fromiter((i for f in found for i in f), np.int64)
+                sizes, ids = np.array([len(f) >> 2 for f in found]), np.frombuffer(b"".join(found), np.uint32)
                 yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (block.as_py(), part.as_py(), _pack(sizes), _pack(ids))], ["block", "part", "sizes", "ids"])
 
     return lists.mapInArrow(answer, "block long, part long, sizes binary, ids binary")
 
 
-def piece_ids(docs: DataFrame, pieces: Pieces) -> DataFrame:
-    """``doc`` and ``ids`` of each row of ``doc`` and ``text``, without an end id.
+def piece_ids(docs: DataFrame, pieces: Pieces, decode: bool = False) -> DataFrame:
+    """``doc`` and ``ids`` of each row of ``doc`` and ``text``, without an end id. On request also
+    ``decoded``, the text of these ids, made in the same Python process.
 
     Rows are taken one by one: repeated and null keys keep their own rows. Null and empty texts
     have no ids. A text of any length is one entry of its block."""
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stage(blocks_of_words(docs.select(F.col("doc").cast("long"), "text"), parts), "word-blocks")
-    lists = blocks.select("block", F.posexplode("lists").alias("part", "words")).where("words IS NOT NULL")
-    answers = segmented(lists.repartition(parts, "part"), pieces).repartition(parts, "block")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks_of_words(docs.select(F.col("doc").cast("long"), "text"), parts).repartition(parts, "block")
+    answers = segmented(lists_of_words(blocks).repartition(parts, "part"), pieces).repartition(parts, "block")
     tables = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "sizes", "ids"))).alias("table"))
-    whole = blocks.select("block", "docs", "sizes", "numbers").repartition(parts, "block").join(tables, "block", "left")
     line_end = pieces.segment(["\n"])[0]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for docs, lengths, numbers, table in zip(*batch.columns, strict=True):
+            for keys, lengths, numbers, table in zip(*(batch[c] for c in ("docs", "sizes", "numbers", "table")), strict=True):
                 table = table.as_py() or []
                 many = np.concatenate([[len(line_end)], *(_unpack(t["sizes"]) for t in table)]).astype(np.int64)
                 ids = np.concatenate([line_end, *(_unpack(t["ids"]) for t in table)]).astype(np.int32)
@@ -198,16 +211,18 @@ def piece_ids(docs: DataFrame, pieces: Pieces) -> DataFrame:
                 ends = np.concatenate([[0], lengths.values.to_numpy().cumsum()])
                 sizes = np.concatenate([[0], many[numbers].cumsum()])[ends]
                 first = 0
-                while first < len(docs):
-                    last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + SENT)))
-                    last = min(last, len(docs))
+                while first < len(keys):
+                    last = min(len(keys), max(first + 1, int(np.searchsorted(sizes, sizes[first] + SENT))))
                     words = numbers[ends[first] : ends[last]]
-                    found = ids[_spread(starts[words], many[words])]
                     offsets = pa.array((sizes[first : last + 1] - sizes[first]).astype(np.int32))
-                    yield pa.RecordBatch.from_arrays([docs.values[first:last], pa.ListArray.from_arrays(offsets, pa.array(found))], ["doc", "ids"])
+                    found = pa.ListArray.from_arrays(offsets, pa.array(ids[_spread(starts[words], many[words])]))
+                    columns = {"doc": keys.values[first:last], "ids": found}
+                    if decode:
+                        columns["decoded"] = pa.array([pieces.text(x.values.to_numpy()) for x in found], pa.string())
+                    yield pa.RecordBatch.from_pydict(columns)
                     first = last
 
-    return whole.select("docs", F.col("sizes"), "numbers", "table").mapInArrow(place, "doc long, ids array<int>")
+    return blocks.join(tables, "block", "left").mapInArrow(place, "doc long, ids array<int>" + ", decoded string" * decode)
 
 
 def piece_text(ids: Column, pieces: Pieces) -> Column:
@@ -224,10 +239,10 @@ def document_piece_round_trip(spark: SparkSession, tables: str, model: str | Non
     """Encode every document with an end id, decode the ids again, and report both as digests."""
     pieces = read_pieces(model or default_pieces())
     docs = load(spark, tables, "documents").select(F.col("doc_id").alias("doc"), "text")
-    encoded = piece_ids(docs, pieces).select("doc", F.concat("ids", F.array(F.lit(pieces.library.eos_id()))).alias("ids"))
-    return encoded.select(
+    ids = F.concat("ids", F.array(F.lit(pieces.library.eos_id())))
+    return piece_ids(docs, pieces, decode=True).select(
         F.col("doc").alias("doc_id"),
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(piece_text(F.col("ids"), pieces), 256).alias("decoded_sha256"),
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
