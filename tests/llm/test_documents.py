@@ -172,15 +172,24 @@ def test_nearest_vectors(spark):
     assert nearest.nearest(vectors.limit(0), F.col("id") % 20 == 0).count() == 0
 
 
-def test_sketches_tell_the_differing_paragraphs(spark):
+def sketched(spark, rows):
+    """How alike the two texts of each row are by their sketches, and both fingerprints."""
+    texts = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "key long, a string, b string")
+    digests = texts.select("key", *(sketches.paragraph_digests(F.col(c)).alias(c) for c in "ab")).withColumn("n", F.size("a") + F.size("b"))
+    found = sketches.compare(digests, [("a", "b")], ["a", "b"], ["n"])
+    return [tuple(r) for r in found.orderBy("key").select(sketches.likeness(F.col("differ0"), F.col("n")), "a", "b").collect()]
+
+
+@pytest.mark.parametrize("room", [sketches.ROOM, -3])
+def test_sketches_tell_the_differing_paragraphs(spark, room, monkeypatch):
+    monkeypatch.setattr(sketches, "ROOM", room)
     sizes = [(0, 0, 0), (3, 2, 1), (10, 5, 5), (40, 30, 1), (5, 200, 100), (1, 3000, 3500)]
-    rows = [("\n".join(f"both {i}" for i in range(a)) + "\n" + "\n".join(f"one {i}" for i in range(b)), "\n".join(f"both {i}" for i in range(a)) + "\n" + "\n".join(f"two {i}" for i in range(c))) for a, b, c in sizes[:5]]
+    rows = [tuple("\n".join([f"both {i}" for i in range(a)] + [f"{name} {i}" for i in range(n)]) for name, n in (("one", b), ("two", c))) for a, b, c in sizes]
     rows += [(None, ""), (None, "a"), ("x" * 900, "x" * 900)]
-    digests = spark.createDataFrame(rows, "a string, b string").select("a", "b", sketches.paragraph_digests(F.col("a")).alias("one"), sketches.paragraph_digests(F.col("b")).alias("two"))
-    got = digests.select(sketches.likeness(F.col("one"), F.col("two")).alias("l"), sketches.fingerprint(F.col("one")).alias("f"), sketches.fingerprint(F.col("two")).alias("g")).collect()
-    want = [a / (a + b + c) if a + b + c else 1.0 for a, b, c in sizes[:5]] + [1.0, 0.0, 1.0]
-    assert [r["l"] for r in got] == pytest.approx(want)
-    assert [r["f"] == r["g"] for r in got] == [w == 1 for w in want]
+    got = sketched(spark, rows)
+    want = [a / (a + b + c) if a + b + c else 1.0 for a, b, c in sizes] + [1.0, 0.0, 1.0]
+    assert [r[0] for r in got] == pytest.approx(want)
+    assert [r[1] == r[2] for r in got] == [w == 1 for w in want]
 
 
 def test_sketches_of_short_texts_and_long_lines(spark):
@@ -188,8 +197,7 @@ def test_sketches_of_short_texts_and_long_lines(spark):
     letters = "etaoinshrdlucmfwypvbgk"
     line, other = (" ".join("".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(700)) for _ in range(2))
     rows = [(line, line[:9] + "e" + line[9:]), (line[:300], line[:150] + other[:150]), (line[:700], line[:350] + other[:350])]
-    one, two = (sketches.paragraph_digests(F.col(c)) for c in "ab")
-    got = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(sketches.likeness(one, two)).collect()]
+    got = [r[0] for r in sketched(spark, rows)]
     assert got[0] > 0.9 and min(got[1:]) > 0.1
 
 

@@ -2,35 +2,33 @@
 
 A fingerprint is an invertible Bloom lookup table of a text's paragraphs, which are short pieces
 that end where their own characters say so; an edit changes only those around it. Each paragraph's
-64-bit digest is XORed into three cells, along with a check value. Cells of two versions
-subtract to a table of just the paragraphs that only one of them has. A cell that holds a
-single one gives it away by its check value; taking that one out of its other cells frees
-more, until the table is empty. If it does not empty, more paragraphs differ than it can
-hold, and a larger table is tried.
+64-bit digest is XORed into three cells, one for each hash function, along with a check value.
+Cells of two versions subtract to a table of just the paragraphs that only one of them has. A cell
+that holds a single one gives it away by its check value; taking that one out of its other cells
+frees more, until the table is empty. Where it does not empty, a larger table is tried.
 
-Everything here is a column expression, so it runs inside the JVM, row by row, with no exchange.
+Cells are rows, and empty ones are not stored. All steps group by document first, so Spark
+shuffles nothing between them.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.staging import stage
+
 #: A paragraph ends with its line, or at the first mark or rare letter after 16 characters. As
 #: the place depends on the text alone, paragraphs behind an insertion soon fall as before. A
 #: stretch without any such character is cut after 400.
 PARAGRAPH = r"[^\n]{16,399}?[.!?;:,|。、!?kqxzjKQXZJ7]|[^\n]{1,400}"
-#: Cells per hash function, from the fingerprint's own table to the largest that is tried.
-SIZES = (8, 32, 128, 512, 2048)
-ROUNDS = 9
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.transform(F.array(value), use)[0]
+#: Base-two logarithm of the cells per hash function: in the fingerprint that is returned, and at
+#: most; and of how many times the paragraphs of both versions a table for comparison has.
+STORED, LARGEST, ROOM = 3, 21, 6
+#: Steps that take out single digests, each for the cells of one hash function in turn.
+STEPS = 4
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -39,73 +37,80 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def _placed(digests: Column, size: int) -> Column:
-    """Each digest with its check value and its cell for each of the three functions."""
-
-    def place(digest: Column) -> Column:
-        check = F.xxhash64(digest, F.lit(1))
-        cells = [(F.pmod(F.shiftright(check, 20 * i), F.lit(size)) + i * size).cast("int").alias(f"p{i}") for i in range(3)]
-        return F.struct(digest.alias("k"), check.alias("c"), *cells)
-
-    return F.transform(digests, place)
-
-
-def _in_cell(cell: Column) -> Callable[[Column], Column]:
-    return lambda d: (d["p0"] == cell) | (d["p1"] == cell) | (d["p2"] == cell)
-
-
-def _xor(one: Column, two: Column) -> Column:
-    return F.struct(one["k"].bitwiseXOR(two["k"]).alias("k"), one["c"].bitwiseXOR(two["c"]).alias("c"))
-
-
-def _table(digests: Column, size: int) -> Column:
-    """Cells of a set of digests. Digests are first dealt to runs of cells, so that a cell
-    looks only at those of its run."""
-    empty = F.struct(F.lit(0).cast("long").alias("k"), F.lit(0).cast("long").alias("c"))
-    run = math.isqrt(2 * size)
-
-    def cells(placed: Column, first: Column) -> Column:
-        near = F.filter(placed, lambda d: d["p0"].between(first, first + run - 1) | d["p1"].between(first, first + run - 1) | d["p2"].between(first, first + run - 1))
-        return _let(near, lambda ds: F.transform(F.sequence(first, first + run - 1), lambda cell: F.aggregate(F.filter(ds, _in_cell(cell)), empty, _xor)))
-
-    return _let(_placed(digests, size), lambda placed: F.flatten(F.transform(F.sequence(F.lit(0), F.lit(3 * size - 1), F.lit(run)), lambda first: cells(placed, first))))
-
-
-def _peeled(table: Column, size: int) -> Column:
-    """Number of digests in a table, or null if it does not empty."""
-
-    def step(state: Column, _: Column) -> Column:
-        alone = F.filter(state["cells"], lambda x: (x["k"] != 0) & (F.xxhash64(x["k"], F.lit(1)) == x["c"]))
-
-        def take(found: Column) -> Column:
-            left = F.zip_with(state["cells"], _table(found, size), _xor)
-            return F.when(F.size(found) == 0, state).otherwise(F.struct(left.alias("cells"), (state["n"] + F.size(found)).alias("n")))
-
-        return _let(F.array_distinct(F.transform(alone, lambda x: x["k"])), take)
-
-    start = F.struct(table.alias("cells"), F.lit(0).alias("n"))
-    end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step)
-    return _let(end, lambda s: F.when(F.forall(s["cells"], lambda x: (x["k"] == 0) & (x["c"] == 0)), s["n"]))
-
-
-def fingerprint(digests: Column) -> Column:
-    """The smallest table as text: the number of paragraphs, then each cell, in hexadecimal."""
-
-    def digits(x: Column) -> Column:
-        return F.lpad(F.hex(x), 16, "0")
-
-    cells = F.transform(_table(digests, SIZES[0]), lambda x: F.concat(digits(x["k"]), digits(x["c"])))
-    return F.lower(F.concat(F.lpad(F.hex(F.size(digests)), 8, "0"), F.array_join(cells, "")))
-
-
-def differing(one: Column, two: Column) -> Column:
-    """How many paragraphs are in just one of two texts, given their digests. Beyond the
-    largest table the digests themselves are compared."""
-    tries = [_peeled(F.zip_with(_table(one, size), _table(two, size), _xor), size) for size in SIZES]
-    return F.coalesce(*tries, F.size(F.array_except(one, two)) + F.size(F.array_except(two, one)))
-
-
-def likeness(one: Column, two: Column) -> Column:
-    """Shared paragraphs as a part of all, from 0 to 1; two texts without any are alike."""
-    total = F.size(one) + F.size(two)
-    return F.when(total == 0, 1.0).otherwise(_let(differing(one, two), lambda d: (total - d) / (total + d)))
+def _cell(table: Column, check: Column, function: int) -> Column:
+    """Number of a digest's cell. A ``table`` is its own number times 32 plus its size, as a
+    logarithm; a cell is the table's number, the hash function's and the place within."""
+    place = F.shiftright(check, LARGEST * function).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), table % 32) - 1)
+    return F.shiftleft(table.cast("long"), 24) + (function << 22) + place
+
+
+def _combined(cells: DataFrame) -> DataFrame:
+    """Cells with the same number XORed; empty ones go."""
+    sums = cells.groupBy("key", "cell").agg(F.bit_xor("k").alias("k"), F.bit_xor("c").alias("c"), F.sum("n").alias("n"))
+    return sums.where("k <> 0 OR c <> 0 OR cell < 0")
+
+
+def _taken_out(cells: DataFrame, function: int, pairs: int) -> DataFrame:
+    """Take the digests that are alone in a cell of one hash function out of all of their cells,
+    and count them in cell -1 of the first pair of versions, -2 of the second, and so on."""
+    table = F.shiftright("cell", 24)
+    in_turn = (F.col("cell") >= 0) & (table < pairs * 32) & (F.shiftright("cell", 22).bitwiseAND(3) == function)
+    none = F.lit(0).cast("long")
+    others = [F.struct(_cell(table, F.col("c"), i).alias("cell"), F.col("k"), F.col("c"), none.alias("n")) for i in range(3) if i != function]
+    found = F.struct((-1 - F.shiftright(table, 5)).alias("cell"), none.alias("k"), none.alias("c"), F.lit(1).cast("long").alias("n"))
+    after = F.when(in_turn & (F.xxhash64("k", F.lit(1)) == F.col("c")), F.array(found, *others)).otherwise(F.array(F.struct("cell", "k", "c", "n")))
+    return cells.select("key", F.explode(after).alias("x")).select("key", "x.*")
+
+
+def _compared(frame: DataFrame, pairs: list[tuple[str, str]], stored: list[str], carried: list[str], room: int) -> DataFrame:
+    """One row per key: ``differ`` (null where a table did not empty), ``prints`` and ``carried``."""
+
+    def tabled(number: int, level: Column | int, *versions: str) -> list[Column]:
+        table = (F.lit(number * 32) + level).cast("long")
+        return [F.transform(v, lambda k: F.struct(table.alias("table"), k.alias("k"))) for v in versions]
+
+    def level(one: str, two: str) -> Column:
+        wanted = F.ceil(F.log2(F.size(one) + F.size(two) + F.lit(1.0))).cast("int") + room
+        return F.greatest(F.lit(0), F.least(F.lit(LARGEST), wanted))
+
+    tables = [x for i, pair in enumerate(pairs) for x in tabled(i, level(*pair), *pair)]
+    tables += [x for i, v in enumerate(stored, len(pairs)) for x in tabled(i, STORED, v)]
+    notes = F.array(*(F.struct(F.lit(-100 - i).cast("long").alias("table"), F.col(c).cast("long").alias("k")) for i, c in enumerate(carried)))
+    digests = frame.select("key", F.explode(F.concat(notes, *tables)).alias("d")).select("key", "d.table", "d.k", F.xxhash64("d.k", F.lit(1)).alias("c"))
+    placed = F.array(*(_cell(F.col("table"), F.col("c"), i) for i in range(3)))
+    cells = digests.select("key", "k", "c", F.lit(0).cast("long").alias("n"), F.explode(F.when(F.col("table") < 0, F.array("table")).otherwise(placed)).alias("cell"))
+    cells = _combined(cells)
+    for step in range(STEPS):
+        cells = _combined(_taken_out(cells, step % 3, len(pairs)))
+
+    number, cell = F.shiftright("cell", 29), F.col("cell")
+    differ = [F.when(F.count(F.when(number == i, 1)) == 0, F.coalesce(F.sum(F.when(cell == -1 - i, F.col("n"))), F.lit(0))).alias(f"differ{i}") for i in range(len(pairs))]
+    hexed = F.struct(F.col("cell").bitwiseAND((1 << 24) - 1).alias("at"), F.concat(*(F.lpad(F.hex(c), 16, "0") for c in ("k", "c"))).alias("text"))
+    prints = [F.array_sort(F.collect_list(F.when(number == i, hexed))).alias(f"print{i}") for i in range(len(pairs), len(pairs) + len(stored))]
+    values = [F.max(F.when(cell == -100 - i, F.col("k"))).alias(c) for i, c in enumerate(carried)]
+    rows = cells.groupBy("key").agg(*differ, *prints, *values)
+    texts = [F.lower(F.array_join(F.transform(f"print{i}", lambda x: F.concat(F.lpad(F.hex(x["at"]), 6, "0"), x["text"])), "")).alias(v) for i, v in enumerate(stored, len(pairs))]
+    return rows.select("key", *(f"differ{i}" for i in range(len(pairs))), *texts, *carried)
+
+
+def compare(frame: DataFrame, pairs: list[tuple[str, str]], stored: list[str] = (), carried: list[str] = ()) -> DataFrame:
+    """Compare versions of texts, given as columns of paragraph digests beside a unique ``key``.
+
+    Per key: ``differ0``, ``differ1`` ... count the paragraphs that only one version of each of
+    the ``pairs`` has; the ``stored`` columns become fingerprints, the cells of a small table in
+    hexadecimal, which is empty for no paragraphs; ``carried`` whole numbers come along, null as
+    null. Keys whose tables do not empty are compared again with larger ones."""
+    done = stage(_compared(frame, pairs, list(stored), list(carried), ROOM), "sketches")
+    failed = reduce(Column.__or__, (F.col(f"differ{i}").isNull() for i in range(len(pairs))))
+    room = ROOM
+    while not (again := done.where(failed).select("key")).isEmpty():
+        room += 3
+        more = _compared(frame.join(again, "key", "left_semi"), pairs, list(stored), list(carried), room)
+        done = stage(done.where(~failed).union(more), "sketches")
+    return done
+
+
+def likeness(differ: Column, paragraphs: Column) -> Column:
+    """Shared paragraphs as a part of all, from 0 to 1, given how many differ and how many both
+    versions have together; two texts without any are alike."""
+    return F.when(paragraphs == 0, 1.0).otherwise((paragraphs - differ) / (paragraphs + differ))
