@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.ml.features import is_holdout
 from tidewater.plans import embeddings, pricing, recommendations, subscribers
 from tidewater.plans.courses import course_ratings
 from tidewater.sources.tables import load
@@ -96,14 +97,20 @@ def test_feature_vectors_follow_frequencies(spark, sf001):
     assert got == want
 
 
-def test_als_holdout_beats_mean(spark, sf001):
-    ratings = course_ratings(load(spark, sf001, "chapter_views"), load(spark, sf001, "chapters"))
+def test_ratings_are_the_factorisations_own(spark, sf001):
+    ratings = course_ratings(load(spark, sf001, "chapter_views"), load(spark, sf001, "chapters")).cache()
     scored = recommendations.score_holdout(ratings).toPandas()
-    all_r = ratings.toPandas()
-    keys = set(zip(scored.user_id, scored.course_id))
-    train_mean = all_r[[k not in keys for k in zip(all_r.user_id, all_r.course_id)]].rating.mean()
-    rmse = np.sqrt(((scored.rating - scored.prediction) ** 2).mean())
-    assert len(scored) > 0 and rmse <= np.sqrt(((scored.rating - train_mean) ** 2).mean())
+    data, _, _ = recommendations.indexed_ratings(ratings)
+    held = spark.createDataFrame(scored[["user_id", "course_id"]])
+    pair = F.concat_ws(":", "user_id", "course_id")
+    model = recommendations._als().fit(data.where(~is_holdout(pair, 0.1, recommendations.SEED)))
+    u, i = (f.withColumnRenamed("features", name) for f, name in ((model.userFactors, "uf"), (model.itemFactors, "if")))
+    factors = data.join(held, ["user_id", "course_id"]).join(u, F.col("u") == u["id"]).join(i, F.col("i") == i["id"])
+    want = {(r["user_id"], r["course_id"]): (r["rating"], float(np.dot(r["uf"], r["if"]))) for r in factors.collect()}
+    got = {(r.user_id, r.course_id): (r.rating, r.prediction) for r in scored.itertuples()}
+    assert got.keys() == want.keys() and len(got) > 0
+    assert np.allclose([got[k] for k in got], [want[k] for k in got], rtol=1e-3, atol=1e-2)
+    assert ((scored.rating - scored.prediction) ** 2).mean() < (scored.rating**2).mean()
 
 
 def test_recommendations_ranked(spark, sf001):

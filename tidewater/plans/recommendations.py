@@ -1,16 +1,12 @@
 """Course recommendations by alternating-least-squares factorisation of watched shares.
 
-Ratings (100 × share of a course's chapters watched) are modelled as a baseline — the
-global mean plus a per-course offset — and an ALS factorisation (10 iterations,
-regularisation 0.1) of what the baseline leaves. How much of the factorised residual to
-add is chosen on a validation split of the training pairs, so a factorisation that
-only fits noise is weighted down instead of degrading the predictions.
+A rating is 100 × the share of a course's chapters that a viewer watched. The factorisation (10
+iterations, regularisation 0.1) is fitted on the ratings as they are, and its own predictions are
+returned.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +15,13 @@ from tidewater.ml.features import dense_index, is_holdout
 from tidewater.plans.courses import course_ratings
 from tidewater.sources.tables import load
 
-log = logging.getLogger(__name__)
-
 SEED = 42
 RANK = 10
-RESIDUAL_WEIGHTS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 
-def _als(rating_col: str = "rating") -> ALS:
+def _als() -> ALS:
     return ALS(
-        rank=RANK, maxIter=10, regParam=0.1, userCol="u", itemCol="i", ratingCol=rating_col,
+        rank=RANK, maxIter=10, regParam=0.1, userCol="u", itemCol="i", ratingCol="rating",
         coldStartStrategy="drop", seed=SEED,
     )
 
@@ -40,42 +33,13 @@ def indexed_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     return ratings.join(users, "user_id").join(items, "course_id"), users, items
 
 
-def _baseline(train: DataFrame) -> tuple[float, DataFrame]:
-    mean = train.agg(F.avg("rating")).first()[0]
-    offsets = train.groupBy("i").agg((F.avg("rating") - F.lit(mean)).alias("_off"))
-    return mean, offsets
-
-
-def _fit_residual(train: DataFrame):
-    mean, offsets = _baseline(train)
-    resid = train.join(offsets, "i").withColumn("_resid", F.col("rating") - F.lit(mean) - F.col("_off"))
-    return mean, offsets, _als("_resid").fit(resid)
-
-
-def _predict(model, mean: float, offsets: DataFrame, pairs: DataFrame, weight: float) -> DataFrame:
-    scored = model.transform(pairs.join(offsets, "i"))
-    return scored.withColumn("prediction", F.lit(mean) + F.col("_off") + F.lit(weight) * F.col("prediction"))
-
-
-def _rmse(scored: DataFrame) -> float:
-    return scored.agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).first()[0] or 0.0
-
-
 def score_holdout(ratings: DataFrame, holdout: float = 0.1) -> DataFrame:
     """Fit on ~90 % of the (user, course) pairs and predict the held-out pairs whose
     user and course both occur in training."""
     data, _, _ = indexed_ratings(ratings)
-    pair = F.concat_ws(":", "user_id", "course_id")
-    data = data.withColumn("_hold", is_holdout(pair, holdout, SEED)).withColumn("_val", is_holdout(pair, 0.1, SEED + 1)).cache()
-    train = data.where(~F.col("_hold"))
-    inner_mean, inner_off, inner_model = _fit_residual(train.where(~F.col("_val")))
-    validation = train.where("_val")
-    errors = {w: _rmse(_predict(inner_model, inner_mean, inner_off, validation, w)) for w in RESIDUAL_WEIGHTS}
-    weight = min(errors, key=errors.get)
-    log.info("ALS residual weight %.2f chosen from validation RMSE %s", weight, errors)
-    mean, offsets, model = _fit_residual(train)
-    data.unpersist()
-    scored = _predict(model, mean, offsets, data.where("_hold"), weight)
+    data = data.withColumn("_hold", is_holdout(F.concat_ws(":", "user_id", "course_id"), holdout, SEED)).cache()
+    model = _als().fit(data.where(~F.col("_hold")))
+    scored = model.transform(data.where("_hold"))
     return scored.select("user_id", "course_id", F.col("rating").cast("double"), F.col("prediction").cast("double"))
 
 
@@ -85,19 +49,18 @@ def course_ratings_als(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def recommend(ratings: DataFrame, n: int = 5) -> DataFrame:
-    """Top-n courses per user from a factorisation of all (mean-centred) ratings; every user
-    gets ``n``, or all rated courses if there are fewer. The score is the predicted rating."""
+    """Top-n courses per user from a factorisation of all ratings; every user gets ``n``, or all
+    rated courses if there are fewer. The score is the model's predicted rating."""
     data, users, items = indexed_ratings(ratings)
-    mean = data.agg(F.avg("rating")).first()[0]
-    centred = data.withColumn("_c", F.col("rating") - F.lit(mean)).cache()
-    model = _als("_c").fit(centred)
-    centred.unpersist()
+    data = data.cache()
+    model = _als().fit(data)
+    data.unpersist()
     ranked = model.recommendForAllUsers(n).select("u", F.posexplode("recommendations").alias("pos", "rec"))
     return ranked.join(users, "u").join(items, ranked["rec.i"] == items["i"]).select(
         "user_id",
         (F.col("pos") + 1).cast("int").alias("rank"),
         "course_id",
-        (F.col("rec.rating") + F.lit(mean)).cast("double").alias("score"),
+        F.col("rec.rating").cast("double").alias("score"),
     )
 
 
