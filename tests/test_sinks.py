@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tidewater.functions.payloads import store_unpacked
 from tidewater.plans import courses, logs, posts, trades
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import load
@@ -81,3 +82,18 @@ def test_trade_report_text_export_follows_report(spark, sf001):
     assert lines.count() == report.count()
     assert _same(lines, trades.report_lines(report))
     assert len([f for f in os.listdir(f"{root}/text") if f.startswith("part-")]) == 1
+
+
+def test_failed_payloads_and_invalid_posts_are_kept(spark, sf001):
+    root = fresh_dir(spark, "failure-test")
+    good, cut = '{"a": [1, 2], "b": ["x", null]}', '{"a": [1, 2], "b": ["x"'
+    payloads = spark.createDataFrame([(1, good), (2, cut), (3, '{"a": [1]}'), (4, '{"a": [1], "b": []}'), (5, None)], "id int, body string")
+    rows, failures = store_unpacked(payloads, "body", {"a": "int", "b": "string"}, ("id",), f"{root}/payloads")
+    assert sorted(map(tuple, rows.collect()), key=str) == [(1, 1, "x"), (1, 2, None)]
+    assert {r["id"]: r["error"] for r in failures.collect()} == {2: "invalid JSON", 3: "missing array", 4: "arrays differ in length", 5: "invalid JSON"}
+
+    whole = posts.unique_posts(load(spark, sf001, "post_json"))
+    counts = posts.topic_posts_by_device(spark, sf001, f"{root}/invalid")
+    kept = spark.read.parquet(f"{root}/invalid")
+    assert _same(kept, posts.invalid_bodies(whole)) and kept.count() > 0 and counts.count() > 0
+    assert posts.set_aside_invalid(whole.limit(0), f"{root}/none") == 0

@@ -34,3 +34,12 @@ def unpack_column_payloads(df: DataFrame, payload_col: str, columns: dict[str, s
     )
     failures = checked.where(F.col("error").isNotNull()).select(*keep, payload_col, "error")
     return rows, failures
+
+
+def store_unpacked(df: DataFrame, payload_col: str, columns: dict[str, str], keep: tuple[str, ...], path: str) -> tuple[DataFrame, DataFrame]:
+    """Unpack payloads and store both outputs at a new ``path``: ``rows``, and ``failures`` with
+    each payload as it came and its error. Returns them read back."""
+    outputs = dict(zip(("rows", "failures"), unpack_column_payloads(df, payload_col, columns, keep), strict=True))
+    for name, output in outputs.items():
+        output.write.parquet(f"{path}/{name}")
+    return tuple(df.sparkSession.read.schema(o.schema).parquet(f"{path}/{name}") for name, o in outputs.items())

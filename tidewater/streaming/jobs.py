@@ -344,11 +344,14 @@ def current_token_counts(spark: SparkSession, updates_path: str) -> DataFrame:
 
 def start_topic_counts(posts: DataFrame, store: SnapshotStore, invalid_path: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
     """Keep the counts of climate posts per device and hour up to date. Bodies that are not
-    valid JSON are first set aside in ``invalid_path``, one row each."""
+    valid JSON are set aside in ``invalid_path``, one row each, by a query of their own: a run that
+    ends with the posts at hand finishes it first, a lasting one goes on beside it."""
     from tidewater.plans.posts import invalid_bodies, topic_counts
 
     unique = posts.dropDuplicates(["post_id"])
-    drain(start_append(invalid_bodies(unique), invalid_path, f"{checkpoint}-invalid", trigger))
+    invalid = start_append(invalid_bodies(unique), invalid_path, f"{checkpoint}-invalid", trigger)
+    if not trigger or {"availableNow", "once"} & trigger.keys():
+        drain(invalid)
     writer = topic_counts(unique).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(snapshot_sink(store)), trigger).start()
 

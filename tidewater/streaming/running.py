@@ -23,6 +23,8 @@ TOTALS = (
     "symbol string, tick_id long, n long, run_volume long, price_sum double, price_count long, "
     "low struct<p: double, t: long>, high struct<p: double, t: long>"
 )
+#: Up to so many symbols, their totals are sent to all tasks, at about 30 bytes each.
+FEW_SYMBOLS = 1_000_000
 TICK = "symbol string, tick_id long, price double, volume int"
 
 
@@ -32,6 +34,8 @@ def advance(ticks: DataFrame, carried: DataFrame, block: int = DEFAULT_BLOCK) ->
     Copies of a tick count once, and ticks up to the last one carried are known already. A null
     volume adds nothing; a null price changes no price total."""
     last = carried.select("symbol", F.col("tick_id").alias("known"))
+    if carried.count() <= FEW_SYMBOLS:  # else Spark deals the ticks by symbol and splits busy ones
+        last = F.broadcast(last)
     new = ticks.select("symbol", "tick_id", "price", "volume").join(last, "symbol", "left")
     new = new.where("known IS NULL OR tick_id > known").drop("known").distinct()
     priced = F.col("price").isNotNull()
