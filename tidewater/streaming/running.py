@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.operators.ordered import DEFAULT_BLOCK, blocked_running
+from tidewater.operators.ordered import blocked_running
 
 #: A symbol's totals after ``tick_id``: ticks, volume, sum and number of prices, and the extreme
 #: prices with the earliest tick that has them (its id negated for the highest, so it wins).
@@ -25,10 +25,12 @@ TOTALS = (
 )
 #: Up to so many symbols, their totals are sent to all tasks, at about 30 bytes each.
 FEW_SYMBOLS = 1_000_000
+#: Tick ids that are scanned together; a batch holds few compared with the whole feed.
+BLOCK = 1 << 12
 TICK = "symbol string, tick_id long, price double, volume int"
 
 
-def advance(ticks: DataFrame, carried: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+def advance(ticks: DataFrame, carried: DataFrame, block: int = BLOCK) -> DataFrame:
     """Each new tick with its symbol's running totals, given the totals ``carried`` so far.
 
     Copies of a tick count once, and ticks up to the last one carried are known already. A null
