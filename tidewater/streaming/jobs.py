@@ -23,6 +23,7 @@ from tidewater.plans.courses import watch_seconds_per_minute, with_titles
 from tidewater.plans.posts import token_counts
 from tidewater.plans.cards import FRAUD_WINDOW
 from tidewater.plans.trades import clean_ticks, event_time, volume_per_moment, volume_windows
+from tidewater.sources.files import with_line_numbers
 from tidewater.sources.store import SnapshotStore, newest_per_key
 from tidewater.streaming import stateful
 
@@ -154,37 +155,35 @@ LOG_STORE_KEY = ["source_file", "line_no"]
 
 def log_lines_from_files(spark: SparkSession, landing_glob: str, archive_dir: str, max_files_per_trigger: int | None = None,
                          name_from: str = "file") -> DataFrame:
-    """Whole log files arriving under ``landing_glob`` as (source_file, line_no, line).
+    """Lines of the log files arriving under ``landing_glob``, with the place they were read from.
 
-    Each file is read whole so line numbers are positions in the file (a final line
-    break does not start another line); consumed files
-    are moved to ``archive_dir``. ``source_file`` is the file's name, or with
-    ``name_from="folder"`` the value of its ``source_file=<name>`` parent folder (the
-    layout a partitioned writer produces)."""
+    Large files are split, so several tasks read one; consumed files are moved to
+    ``archive_dir``. ``source_file`` is the file's name, or with ``name_from="folder"`` the value
+    of its ``source_file=<name>`` parent folder (the layout a partitioned writer produces)."""
     files = read_files(
         spark, landing_glob, "value string", fmt="text", max_files_per_trigger=max_files_per_trigger,
-        wholetext="true", cleanSource="archive", sourceArchiveDir=archive_dir,
+        lineSep="\n", cleanSource="archive", sourceArchiveDir=archive_dir,
     )
     if name_from == "folder":
         name = F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"source_file=([^/]+)/[^/]*$", 1))
     else:
         name = F.col("_metadata.file_name")
-    lines = files.select(
-        name.alias("source_file"),
-        F.posexplode(F.split(F.regexp_replace(F.col("value"), r"\r?\n\z", ""), r"\r?\n")).alias("_pos", "line"),
+    return files.select(
+        name.alias("source_file"), F.regexp_replace("value", r"\r\z", "").alias("line"),
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block_start"),
     )
-    return lines.select("source_file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
 
 def start_log_ingest(lines: DataFrame, store_path: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
-    """Parse arriving lines and append each (source_file, line_no) to the log store once.
+    """Number and parse the lines of arriving files (see :func:`log_lines_from_files`) and append
+    each (source_file, line_no) to the log store once.
 
     The store is partitioned by the file's day; each batch anti-joins only the days it
     touches, so a re-delivered file (or a replayed batch) adds nothing."""
     spark = lines.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_access_lines(batch.dropDuplicates(LOG_STORE_KEY)).withColumn(
+        parsed = parse_access_lines(with_line_numbers(batch).dropDuplicates(LOG_STORE_KEY)).withColumn(
             "file_day", F.regexp_extract("source_file", r"(\d{8})", 1)
         )
         try:
