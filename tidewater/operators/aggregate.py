@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,23 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], block: int
     return row.select(F.inline(pairs))
 
 
+def rows_below(df: DataFrame, col: str, blocks: int = 128) -> DataFrame:
+    """Per distinct non-null number or time in ``col``: ``below``, the rows whose value is
+    smaller, and ``known``, the rows with any value.
+
+    Rows are counted by value first. The values are then dealt to blocks between approximate
+    quantiles, so no task sorts them all, and the totals of earlier blocks are added."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("_n")).withColumn("_x", F.col(col).cast("double"))
+    bounds = F.lit(sorted(set(counts.approxQuantile("_x", [i / blocks for i in range(1, blocks)], 0.002)))).cast("array<double>")
+    placed = counts.withColumn("_block", F.size(F.filter(bounds, lambda b: b < F.col("_x"))))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_block").agg(F.sum("_n").alias("_total"))
+    earlier = F.coalesce(F.sum("_total").over(before.partitionBy(F.lit(0)).orderBy("_block")), F.lit(0))
+    totals = totals.select("_block", earlier.alias("_earlier"), F.sum("_total").over(Window.partitionBy(F.lit(0))).alias("known"))
+    inside = F.coalesce(F.sum("_n").over(before.partitionBy("_block").orderBy("_x", col)), F.lit(0))
+    return placed.withColumn("_inside", inside).join(totals, "_block").select(col, (F.col("_earlier") + F.col("_inside")).alias("below"), "known")
+
+
 def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles with rank error about 1/accuracy (Greenwald-Khanna sketch,
     merged across partitions); constant memory whatever the feed size."""

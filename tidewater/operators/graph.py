@@ -1,4 +1,4 @@
-"""Graph distances by frontier expansion over an edge table."""
+"""Graph distances by frontier expansion, and groups of linked vertices, over an edge table."""
 
 from __future__ import annotations
 
@@ -34,3 +34,24 @@ def hop_distances(edges: DataFrame, source: object, max_hops: int = 10, src: str
     for df in cached:
         df.unpersist()
     return reached
+
+
+def linked_groups(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``vertex`` and ``leader``, the smallest vertex it is linked to directly or through others,
+    for every vertex of ``links`` (undirected).
+
+    In each round a vertex takes the smallest leader among its neighbours and then that leader's
+    own leader, so long chains shorten quickly. Only the number of changes reaches the driver."""
+    ways = links.select(F.col(a).alias("vertex"), F.col(b).alias("other"))
+    ways = ways.union(ways.select("other", "vertex")).distinct().checkpoint()
+    leaders = ways.groupBy("vertex").agg(F.min("other").alias("_m")).select("vertex", F.least("vertex", "_m").alias("leader")).checkpoint()
+    while True:
+        known = leaders.withColumnsRenamed({"vertex": "other", "leader": "_theirs"})
+        near = ways.join(known, "other").groupBy("vertex").agg(F.min("_theirs").alias("_near"))
+        moved = leaders.join(near, "vertex").withColumn("_next", F.least("leader", "_near"))
+        further = known.withColumnsRenamed({"other": "_next", "_theirs": "_far"})
+        moved = moved.join(further, "_next").select("vertex", F.least("_next", "_far").alias("leader"), (F.least("_next", "_far") < F.col("leader")).alias("_changed"))
+        moved = moved.checkpoint()
+        leaders = moved.select("vertex", "leader")
+        if moved.where("_changed").isEmpty():
+            return leaders

@@ -10,7 +10,7 @@ bucket are stitched across bucket boundaries.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,13 +102,15 @@ def gap_sessions(
     gap_seconds: float,
     measures: Mapping[str, Column],
     bucket_seconds: int = 3600,
+    merges: Mapping[str, Callable[[str], Column]] | None = None,
 ) -> DataFrame:
     """Activity sessions per key: a new session starts when an event is more than
     ``gap_seconds`` after the previous one (events exactly one gap apart, or at equal
     times, stay together).
 
     Returns keys, ``session_start`` (first event), ``session_last`` (last event) and the
-    ``measures`` (decomposable aggregates such as count or sum) per session. Sessions are
+    ``measures`` (decomposable aggregates such as count or sum) per session. Parts of a session
+    have their measures added up, or joined by the function that ``merges`` names. Sessions are
     cut per (key, time bucket); only each bucket's first and last session can continue
     into a neighbouring bucket, so only those are stitched by a per-key window."""
     gap_us = int(round(gap_seconds * 1_000_000))
@@ -132,7 +134,7 @@ def gap_sessions(
     starts = F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap_us), F.col("_first"))
     merged = merged.withColumn("_start", F.max(starts).over(chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     rolled = merged.groupBy(*keys, "_start").agg(
-        F.max("_last").alias("_last"), *[_merge(n) for n in measures]
+        F.max("_last").alias("_last"), *[(merges or {}).get(n, F.sum)(n).alias(n) for n in measures]
     )
     return rolled.select(
         *keys,
@@ -142,10 +144,6 @@ def gap_sessions(
     )
 
 
-def _merge(name: str) -> Column:
-    return F.sum(name).alias(name)
-
-
 def previous_in_key(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Values of ``cols`` from the previous row of the same key (by ``order``). Meant for
     aggregated rows (one per key and window), where a key's partition stays small."""

@@ -256,3 +256,32 @@ r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY seconds DE
 SELECT window_start, CAST(rank AS INTEGER) AS rank, course_id, CAST(seconds AS BIGINT) AS seconds
 FROM r WHERE rank <= 50
 """
+
+
+def viewer_cohorts(views: DataFrame) -> DataFrame:
+    """Viewers by the week of their first view, and how many of them watch in each later week.
+
+    Weeks start on Monday (UTC). The feed is reduced to one row per viewer and week before
+    anything is compared, so the busiest account counts as little as any other."""
+    weeks = views.select("user_id", F.to_date(F.date_trunc("week", "viewed_at")).alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("user_id"))
+    active = weeks.withColumn("cohort_week", first).groupBy(
+        "cohort_week", F.floor(F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    ).agg(F.count("*").alias("viewers"))
+    size = F.first("viewers").over(Window.partitionBy("cohort_week").orderBy("weeks_later"))
+    return active.withColumn("cohort_size", size).withColumn("share", F.col("viewers") / F.col("cohort_size"))
+
+
+def viewer_retention(spark: SparkSession, table_dir: str) -> DataFrame:
+    return viewer_cohorts(load(spark, table_dir, "chapter_views"))
+
+
+#: Viewers of each starting week who still watch in later weeks, in SQL.
+VIEWER_RETENTION_SQL = """
+WITH weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', viewed_at) AS DATE) AS week FROM chapter_views),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, count(*) AS viewers, cohort_size,
+       count(*) / cohort_size AS share
+FROM weeks JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_size
+"""

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.aggregate import rows_below
 from tidewater.operators.iterate import iterate_until
 from tidewater.operators.relational import starts_with_join
 from tidewater.sources.tables import load
@@ -297,3 +298,61 @@ LEFT JOIN (SELECT p_partkey, avg(rating) AS mean_rating FROM reviews GROUP BY p_
 LEFT JOIN (SELECT l_partkey, count(*) AS sales, sum(l_extendedprice) AS sales_value
            FROM lineitem GROUP BY l_partkey) s ON p.p_partkey = s.l_partkey
 """
+
+
+def rfm_scores(orders: DataFrame) -> DataFrame:
+    """Customers with their latest order, number of orders and money spent, each scored from 1
+    to 5 by the share of customers that have less. Equal values share a score."""
+    customers = orders.where(F.col("o_custkey").isNotNull()).groupBy("o_custkey").agg(
+        F.max("o_orderdate").alias("last_order"), F.count("*").alias("n_orders"), F.round(F.sum("o_totalprice"), 2).alias("spent")
+    )
+    scored = customers
+    for value, score in (("last_order", "recency_score"), ("n_orders", "frequency_score"), ("spent", "value_score")):
+        fifth = F.floor(5 * F.col("below") / F.col("known")).cast("int") + 1
+        scored = scored.join(rows_below(customers, value).select(value, fifth.alias(score)), value, "left")
+    return scored.select(*customers.columns, "recency_score", "frequency_score", "value_score")
+
+
+def customer_rfm_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    return rfm_scores(load(spark, table_dir, "orders"))
+
+
+def basket_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with the orders that hold both and either, and how
+    much more often than chance they meet (lift). Repeated lines of a product count once."""
+    baskets = lines.select("l_orderkey", "l_partkey").where(F.col("l_partkey").isNotNull()).distinct()
+    first = baskets.withColumnRenamed("l_partkey", "part_a")
+    second = baskets.withColumnRenamed("l_partkey", "part_b")
+    both = first.join(second, "l_orderkey").where("part_a < part_b").groupBy("part_a", "part_b").agg(F.count("*").alias("baskets_both"))
+    single = baskets.groupBy("l_partkey").agg(F.count("*").alias("n"))
+    for side in ("a", "b"):
+        both = both.join(single.withColumnsRenamed({"l_partkey": f"part_{side}", "n": f"baskets_{side}"}), f"part_{side}")
+    n = baskets.agg(F.count_distinct("l_orderkey")).scalar()
+    lift = F.col("baskets_both") * n / (F.col("baskets_a") * F.col("baskets_b"))
+    return both.select("part_a", "part_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def products_bought_together(spark: SparkSession, table_dir: str) -> DataFrame:
+    return basket_pairs(load(spark, table_dir, "lineitem"))
+
+
+#: Customers scored on recency, frequency and value of their orders, in SQL.
+CUSTOMER_RFM_SCORES_SQL = """
+WITH c AS (SELECT o_custkey, max(o_orderdate) AS last_order, count(*) AS n_orders, round(sum(o_totalprice), 2) AS spent
+           FROM orders WHERE o_custkey IS NOT NULL GROUP BY 1)
+SELECT *,
+  CASE WHEN last_order IS NOT NULL THEN CAST(1 + 5 * (rank() OVER (ORDER BY last_order NULLS LAST) - 1) // count(last_order) OVER () AS INTEGER) END,
+  CAST(1 + 5 * (rank() OVER (ORDER BY n_orders) - 1) // count(*) OVER () AS INTEGER),
+  CASE WHEN spent IS NOT NULL THEN CAST(1 + 5 * (rank() OVER (ORDER BY spent NULLS LAST) - 1) // count(spent) OVER () AS INTEGER) END
+FROM c
+"""
+
+#: Pairs of products in the same orders, with their lift, in SQL.
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT l_orderkey, l_partkey FROM lineitem WHERE l_partkey IS NOT NULL),
+s AS (SELECT l_partkey, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.l_partkey AS part_a, y.l_partkey AS part_b, count(*) AS n
+      FROM b x JOIN b y ON x.l_orderkey = y.l_orderkey AND x.l_partkey < y.l_partkey GROUP BY ALL)
+SELECT part_a, part_b, p.n, sa.n, sb.n, p.n * (SELECT count(DISTINCT l_orderkey) FROM b) / (sa.n * sb.n)
+FROM p JOIN s sa ON sa.l_partkey = part_a JOIN s sb ON sb.l_partkey = part_b
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.merging import merged_by_key, weighted_mean
 from tidewater.operators.ordered import blocked_running, gap_sessions, percent_change, previous_in_key
 from tidewater.session import fresh_dir
 from tidewater.sources.files import stored
@@ -104,6 +105,25 @@ def trade_report_export(spark: SparkSession, table_dir: str, out_root: str | Non
     return spark.read.text(text_dir).select(F.col("value").alias("line"))
 
 
+def daily_bars(ticks: DataFrame) -> DataFrame:
+    """Opening, highest, lowest and closing price, volume and mean price by volume for each symbol
+    and day. Of ticks at the same time, the one with the smaller id is the earlier."""
+    dated = ticks.withColumn("day", F.to_date("event_time"))
+    moment = F.struct("event_time", "tick_id")
+    bars = dated.groupBy("symbol", "day").agg(
+        F.min_by("price", moment).alias("open_price"), F.max("price").alias("high_price"), F.min("price").alias("low_price"),
+        F.max_by("price", moment).alias("close_price"), F.sum("volume").alias("volume"), F.count("*").alias("n_ticks"),
+    )
+    vwap = merged_by_key(dated.select("symbol", "day", "price", "volume"), ["symbol", "day"], weighted_mean("price", "volume"), "vwap")
+    return bars.join(vwap, ["symbol", "day"]).select(
+        "symbol", "day", "open_price", "high_price", "low_price", "close_price", "volume", "vwap", "n_ticks"
+    )
+
+
+def trade_daily_bars(spark: SparkSession, table_dir: str) -> DataFrame:
+    return daily_bars(_ticks(spark, table_dir))
+
+
 def jump_alerts(ticks: DataFrame, size: str = "5 minutes", pct: float = 5.0) -> DataFrame:
     """Windows whose maximum price moved more than ``pct`` percent either way from the
     symbol's previous window with ticks, with the earliest time that maximum occurred."""
@@ -402,3 +422,12 @@ WITH o AS {_ORDERED}
 SELECT symbol, tick_id, (n - 1) // 10 + 1 AS flush, price, volume FROM o
 WHERE (n - 1) // 10 + 1 <= (SELECT max(n) FROM o x WHERE x.symbol = o.symbol) // 10
 """
+
+#: Price bars per symbol and day, in SQL.
+TRADE_DAILY_BARS_SQL = """
+SELECT symbol, CAST(moment AS DATE) AS day, arg_min(price, (moment, tick_id)) AS open_price, max(price) AS high_price,
+       min(price) AS low_price, arg_max(price, (moment, tick_id)) AS close_price, CAST(sum(volume) AS BIGINT) AS volume,
+       CASE WHEN sum(volume) <> 0 THEN sum(price * volume) / sum(volume) END AS vwap, count(*) AS n_ticks
+FROM (SELECT DISTINCT *, try_strptime(trade_date || ' ' || trade_time, '%d/%m/%Y %H:%M:%S') AS moment FROM trade_ticks)
+WHERE moment IS NOT NULL AND price IS NOT NULL AND volume IS NOT NULL GROUP BY ALL
+"""
