@@ -164,7 +164,10 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame, least: float = 0.2) -> DataFrame:
     """Documents whose language is known: the best language explains at least ``least`` of
-    their n-grams. Columns stay as they are; names may clash with nothing."""
+    their n-grams. Columns stay as they are; names may clash with nothing. Where no text has a
+    language to learn from, nothing can be judged and all documents stay."""
     filters = learn(docs)
+    if not filters.languages:
+        return docs
     found = language_of(F.col("text"), filters)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= least))

@@ -123,5 +123,6 @@ def document_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_mixed(docs: DataFrame) -> DataFrame:
-    """The documents that the draw keeps."""
-    return sampling(docs).where("mix.kept").drop("mix")
+    """The documents that the draw keeps. A column ``mix`` of theirs stays as it is."""
+    packed = docs.select("doc_id", "source", "lang", "text", F.struct(*docs.columns).alias("given"))
+    return sampling(packed).where("mix.kept").select("given.*")

@@ -320,10 +320,11 @@ def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
 
 def keep_first_passages(docs: DataFrame) -> DataFrame:
     """The documents without the strings that occurred before; ``n_chars`` follows the text.
-    Documents of which nothing is left go; those that were empty stay."""
-    ranges = repeated_ranges(docs).select(F.col("doc").alias("_doc"), F.col("ranges").alias("_ranges"))
-    found = docs.join(ranges, F.col("doc_id") == F.col("_doc"), "left")
-    left = F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(without_ranges(F.col("text"), F.col("_ranges"), True)["kept"].cast("string"))
-    cut = found.withColumn("_left", left).where("_ranges is null or _left <> ''")
-    new = {"text": F.col("_left").alias("text"), "n_chars": F.length("_left").cast("long").alias("n_chars")}
-    return cut.select(*[new.get(c, F.col(c)) for c in docs.columns])
+    Documents of which nothing is left go; those that were empty stay. The input travels in a
+    struct, so its columns may have any names."""
+    given = F.col("given")
+    found = docs.select(F.struct(*docs.columns).alias("given")).join(repeated_ranges(docs), given["doc_id"] == F.col("doc"), "left")
+    cut_text = without_ranges(given["text"], F.col("ranges"), True)["kept"].cast("string")
+    cut = found.withColumn("left", F.when(F.col("ranges").isNull(), given["text"]).otherwise(cut_text)).where("ranges is null or left <> ''")
+    new = {"text": F.col("left"), "n_chars": F.length("left").cast("long")}
+    return cut.select(*[new.get(c, given[c]).alias(c) for c in docs.columns])

@@ -202,6 +202,10 @@ def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id. Rows without
-    an id stay."""
+    an id stay. Of rows with the same id and text one stays."""
     copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # Only ids that come more than once have their texts compared.
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(again)
