@@ -172,6 +172,19 @@ def test_nearest_vectors(spark):
     assert nearest.nearest(vectors.limit(0), F.col("id") % 20 == 0).count() == 0
 
 
+def test_vectors_are_held_in_groups_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "ROOM", 600)
+    draw = np.random.default_rng(5).integers(-40, 40, (500, 12))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(draw)], "id long, v array<long>")
+    found = nearest.nearest(vectors, F.col("id") % 50 == 0, 3)
+    assert "RepartitionByExpression" in (plan := found._jdf.queryExecution().optimizedPlan().toString()) and ", 10" in plan
+    want = []
+    for q in range(0, 500, 50):
+        best = sorted((-int(draw[q] @ v), i) for i, v in enumerate(draw) if i != q)[:3]
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    assert sorted(map(tuple, found.collect())) == want
+
+
 def sketched(spark, rows):
     """How alike the two texts of each row are by their sketches, and both fingerprints."""
     texts = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "key long, a string, b string")
