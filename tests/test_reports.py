@@ -83,3 +83,16 @@ def test_access_sample_draws_only_the_two_days(spark, table_dir):
     n = len(population)
     # A Poisson sample of rate 0.1: the size lies well within five deviations of its mean.
     assert abs(len(sample) - 0.1 * n) <= 5 * math.sqrt(0.1 * n) + 1
+
+
+def test_tasks_for_product_pairs_follow_the_number_of_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(orders, "LINES_PER_TASK", 100)
+    lines = [(i // 4, i % 4 + i // 400) for i in range(2000)]
+    spark.createDataFrame(lines, "l_orderkey long, l_partkey long").write.parquet(f"{tmp_path}/lineitem.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    used = []
+    sized = orders.session_for_rows
+    monkeypatch.setattr(orders, "session_for_rows", lambda *a: used.append(sized(*a)) or used[-1])
+    pairs = {(r.part_a, r.part_b): (r.baskets_both, r.baskets_a, r.baskets_b, r.lift) for r in orders.products_bought_together(spark, str(tmp_path)).collect()}
+    assert used[0].conf.get("spark.sql.shuffle.partitions") == "20" and spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert pairs[0, 1] == (100, 100, 200, 2.5) and pairs[3, 4] == (300, 400, 400, 300 * 500 / 160000) and len(pairs) == 18

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tidewater.operators.aggregate import rows_below
 from tidewater.operators.iterate import iterate_until
 from tidewater.operators.relational import starts_with_join
+from tidewater.session import fresh_dir, session_for_rows
+from tidewater.sources.files import stored
 from tidewater.sources.tables import load
 
 URGENT = "1-URGENT"
@@ -317,23 +319,30 @@ def customer_rfm_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     return rfm_scores(load(spark, table_dir, "orders"))
 
 
+#: Order lines whose pairs one task makes and counts.
+LINES_PER_TASK = 500_000
+
+
 def basket_pairs(lines: DataFrame) -> DataFrame:
     """Pairs of products that share an order, with the orders that hold both and either, and how
     much more often than chance they meet (lift). Repeated lines of a product count once."""
     baskets = lines.select("l_orderkey", "l_partkey").where(F.col("l_partkey").isNotNull()).distinct()
-    first = baskets.withColumnRenamed("l_partkey", "part_a")
-    second = baskets.withColumnRenamed("l_partkey", "part_b")
-    both = first.join(second, "l_orderkey").where("part_a < part_b").groupBy("part_a", "part_b").agg(F.count("*").alias("baskets_both"))
-    single = baskets.groupBy("l_partkey").agg(F.count("*").alias("n"))
-    for side in ("a", "b"):
-        both = both.join(single.withColumnsRenamed({"l_partkey": f"part_{side}", "n": f"baskets_{side}"}), f"part_{side}")
+    # Each product brings its number of baskets along: there are far more pairs than products to join it to.
+    counted = baskets.join(baskets.groupBy("l_partkey").agg(F.count("*").alias("n")), "l_partkey")
+    first = counted.select("l_orderkey", F.col("l_partkey").alias("part_a"), F.col("n").alias("baskets_a"))
+    second = counted.select("l_orderkey", F.col("l_partkey").alias("part_b"), F.col("n").alias("baskets_b"))
+    pairs = first.join(second, "l_orderkey").where("part_a < part_b").groupBy("part_a", "part_b")
+    both = pairs.agg(F.count("*").alias("baskets_both"), F.max("baskets_a").alias("baskets_a"), F.max("baskets_b").alias("baskets_b"))
     n = baskets.agg(F.count_distinct("l_orderkey")).scalar()
     lift = F.col("baskets_both") * n / (F.col("baskets_a") * F.col("baskets_b"))
     return both.select("part_a", "part_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
-def products_bought_together(spark: SparkSession, table_dir: str) -> DataFrame:
-    return basket_pairs(load(spark, table_dir, "lineitem"))
+def products_bought_together(spark: SparkSession, table_dir: str, out_path: str | None = None) -> DataFrame:
+    """The pairs, stored as a table at ``out_path`` (by default a new folder)."""
+    side = session_for_rows(spark, load(spark, table_dir, "lineitem").count(), LINES_PER_TASK)
+    pairs = stored(basket_pairs(load(side, table_dir, "lineitem")), path := out_path or fresh_dir(spark, "product-pairs"))
+    return spark.read.schema(pairs.schema).parquet(path)
 
 
 #: Customers scored on recency, frequency and value of their orders, in SQL.
