@@ -84,6 +84,13 @@ def test_trade_report_text_export_follows_report(spark, sf001):
     assert len([f for f in os.listdir(f"{root}/text") if f.startswith("part-")]) == 1
 
 
+def test_report_lines_are_formatted_before_one_task_writes_them(spark, sf001, monkeypatch):
+    staged = []
+    monkeypatch.setattr(trades, "stage", lambda df, label, stage=trades.stage: staged.append(stage(df, label)) or staged[-1])
+    lines = trades.trade_report_export(spark, sf001)
+    assert [df.columns for df in staged] == [["line"]] and _same(staged[0], lines)
+
+
 def test_failed_payloads_and_invalid_posts_are_kept(spark, sf001):
     root = fresh_dir(spark, "failure-test")
     good, cut = '{"a": [1, 2], "b": ["x", null]}', '{"a": [1, 2], "b": ["x"'

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.staging import stage
 from tidewater.operators.merging import merged_by_key, weighted_mean
 from tidewater.operators.ordered import blocked_running, gap_sessions, percent_change, previous_in_key
 from tidewater.session import fresh_dir
@@ -87,11 +88,10 @@ def report_lines(report: DataFrame) -> DataFrame:
 
 def export_report(report: DataFrame, csv_dir: str, text_dir: str) -> str:
     """Write the report as comma-separated files with a header, and as formatted text
-    lines in exactly one file (the lines are gathered into one task for that file; the
-    report holds one row per symbol and minute, far fewer than the ticks). Returns the
-    text folder."""
+    lines in exactly one file. Lines are formatted by all tasks; the one that writes the file
+    only reads the finished lines, compressed. Returns the text folder."""
     report.write.option("header", "true").csv(csv_dir)
-    report_lines(report).coalesce(1).write.text(text_dir)
+    stage(report_lines(report), "report-lines").coalesce(1).write.text(text_dir)
     return text_dir
 
 
