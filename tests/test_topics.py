@@ -33,3 +33,11 @@ def test_partitions_and_topics_are_told_apart(spark):
     kept = topics.new_records(batch, seen).select("topic", "partition", "offset")
     assert sorted(map(tuple, kept.collect())) == [("other", 0, 1), ("views", 0, 6), ("views", 1, 5)]
     assert topics.new_records(batch.where(F.lit(False)), seen).isEmpty()
+
+
+def test_days_are_counted_with_one_shuffle(spark):
+    seen = spark.createDataFrame([("views", 0, 3)], topics.OFFSETS)
+    batch = spark.createDataFrame([record(0, 3), record(0, 4), record(0, 4), record(0, 7), record(1, 4)], topics.RECORD)
+    days = topics.viewer_days(batch, seen, 3)
+    assert days._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.user_id, str(r.day), r.records) for r in days.collect()) == [(0, "2025-01-02", 2), (1, "2025-01-02", 1)]

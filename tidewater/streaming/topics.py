@@ -18,26 +18,46 @@ RECORD = "topic string, partition int, offset long, value string"
 OFFSETS = "topic string, partition int, last long"
 #: The fields of a viewing record's value, separated by commas.
 VIEW_FIELDS = ("user_id", "chapter_id", "viewed_at")
+#: So many records are counted in one task's memory.
+RECORDS_PER_TASK = 250_000
 
 
-def new_records(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """The records of a batch that lie beyond the last offsets ``seen``, each once."""
+def new_records(batch: DataFrame, seen: DataFrame, by: tuple[int | str, ...] = ()) -> DataFrame:
+    """The records of a batch that lie beyond the last offsets ``seen``, each once.
+
+    ``by``, a number of tasks and columns, deals the records out as ``repartition`` does. Copies
+    of a record agree in all columns, so they still meet, and grouping by the same columns needs
+    no further shuffle."""
     beyond = F.col("last").isNull() | (F.col("offset") > F.col("last"))
     # One row per partition of a topic: small by nature.
-    return batch.join(F.broadcast(seen), ["topic", "partition"], "left").where(beyond).drop("last").distinct()
+    new = batch.join(F.broadcast(seen), ["topic", "partition"], "left").where(beyond).drop("last")
+    return (new.repartition(*by) if by else new).distinct()
 
 
 def last_offsets(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """The offsets to remember after ``batch``."""
-    every = batch.select("topic", "partition", F.col("offset").alias("last")).union(seen.select("topic", "partition", "last"))
-    return every.groupBy("topic", "partition").agg(F.max("last").alias("last"))
+    """The offsets to remember after ``batch``, and how many records it brought of each partition."""
+    brought = batch.select("topic", "partition", F.col("offset").alias("last"), F.lit(1).alias("records"))
+    every = brought.union(seen.select("topic", "partition", "last", F.lit(0)))
+    return every.groupBy("topic", "partition").agg(F.max("last").alias("last"), F.sum("records").alias("records"))
 
 
 def view_records(records: DataFrame) -> DataFrame:
-    """Viewing records with their value split into typed fields."""
+    """Viewing records with their place in the topic, and their value split into typed fields."""
     fields = F.split("value", ",")
     user, chapter, at = (F.get(fields, i) for i in range(len(VIEW_FIELDS)))
-    return records.select(user.try_cast("long").alias("user_id"), chapter.try_cast("long").alias("chapter_id"), at.try_cast("timestamp").alias("viewed_at"))
+    return records.select(
+        "topic", "partition", "offset",
+        user.try_cast("long").alias("user_id"), chapter.try_cast("long").alias("chapter_id"), at.try_cast("timestamp").alias("viewed_at"),
+    )
+
+
+def viewer_days(batch: DataFrame, seen: DataFrame, tasks: int) -> DataFrame:
+    """New records per viewer and day. A viewer's day holds few records, so they are dealt out
+    by it to ``tasks`` tasks, which drop copies and count in one go."""
+    views = view_records(batch).where("user_id IS NOT NULL AND viewed_at IS NOT NULL")
+    views = views.select("topic", "partition", F.to_date("viewed_at").alias("day"), "user_id", "offset")
+    new = new_records(views, seen, by=(tasks, "user_id", "day"))
+    return new.groupBy("user_id", "day").agg(F.count("*").alias("records"))
 
 
 def start_viewer_days(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -54,10 +74,10 @@ def start_viewer_days(records: DataFrame, path: str, checkpoint: str, trigger: d
         seen = spark.createDataFrame([], OFFSETS)
         if batch_id:
             seen = spark.read.schema(OFFSETS).parquet(f"{offsets}/after={batch_id - 1}")
-        views = view_records(new_records(batch, seen)).where("user_id IS NOT NULL AND viewed_at IS NOT NULL")
-        days = views.groupBy("user_id", F.to_date("viewed_at").alias("day")).agg(F.count("*").alias("records"))
-        days.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        last_offsets(batch, seen).coalesce(1).write.mode("overwrite").parquet(f"{offsets}/after={batch_id}")
+        after = f"{offsets}/after={batch_id}"
+        last_offsets(batch, seen).coalesce(1).write.mode("overwrite").parquet(after)
+        size = spark.read.schema("records long").parquet(after).agg(F.sum("records")).first()[0] or 0
+        viewer_days(batch, seen, 1 + size // RECORDS_PER_TASK).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
